@@ -18,6 +18,7 @@ from quartermart.operators.calendar import date_dimension, date_key
 from quartermart.operators.dedupe import first_by
 from quartermart.operators.profile import date_bounds
 from quartermart.operators.relational import lookup_key
+from quartermart.plans.silver import CLEAN_CALENDAR_SQL, CLEAN_LISTINGS_SQL
 
 FACT_LISTING_COLUMNS = (
     "listing_id",
@@ -188,3 +189,31 @@ dim_date AS (
          dayname(d) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend, CAST(quarter(d) AS INTEGER) AS quarter
   FROM (SELECT unnest(generate_series(min("date"), max("date"), INTERVAL 1 DAY)) AS d
         FROM clean_calendar HAVING min("date") IS NOT NULL) g)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+LISTING_STAR_SQL = _with(CLEAN_LISTINGS_SQL, DIM_NEIGHBOURHOOD_SQL, FACT_LISTING_SQL)
+CALENDAR_STAR_SQL = _with(CLEAN_CALENDAR_SQL, FACT_CALENDAR_SQL, DIM_DATE_SQL)
+
+DIM_NEIGHBOURHOOD_QUERY_SQL = _with(DIM_NEIGHBOURHOOD_SQL) + " SELECT * FROM dim_neighbourhood"
+FACT_LISTING_QUERY_SQL = LISTING_STAR_SQL + " SELECT * FROM fact_listing_snapshot"
+FACT_CALENDAR_QUERY_SQL = _with(CLEAN_CALENDAR_SQL, FACT_CALENDAR_SQL) + " SELECT * FROM fact_calendar_availability"
+DIM_DATE_QUERY_SQL = _with(CLEAN_CALENDAR_SQL, DIM_DATE_SQL) + " SELECT * FROM dim_date"
+DATE_BOUNDS_QUERY_SQL = _with(CLEAN_CALENDAR_SQL) + ' SELECT min("date") AS min_date, max("date") AS max_date FROM clean_calendar'
+LATEST_LISTING_SQL = """
+latest_listing AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id, city ORDER BY quarter_label DESC) AS rn FROM clean_listings) x
+  WHERE rn = 1)"""
+DIM_LISTING_CURRENT_QUERY_SQL = _with(CLEAN_LISTINGS_SQL, LATEST_LISTING_SQL) + """
+SELECT listing_id, host_id, neighbourhood, room_type, accommodates, bedrooms, city, quarter_label, TRUE AS is_current
+FROM latest_listing"""
+DIM_HOST_CURRENT_QUERY_SQL = _with(CLEAN_LISTINGS_SQL, LATEST_LISTING_SQL) + """
+SELECT host_id, host_since_date, host_is_superhost, host_listings_count, city, quarter_label, TRUE AS is_current
+FROM (SELECT *, row_number() OVER (PARTITION BY host_id, city ORDER BY quarter_label DESC NULLS LAST,
+        host_since_date NULLS LAST, host_is_superhost NULLS LAST, host_listings_count NULLS LAST) AS rn
+      FROM latest_listing) x
+WHERE rn = 1"""

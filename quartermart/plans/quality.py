@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from quartermart.functions import normalize_category, parse_date, parse_money
 from quartermart.operators import profile
-from quartermart.plans.silver import typed_calendar
+from quartermart.plans.gold import DIM_NEIGHBOURHOOD_SQL, FACT_CALENDAR_SQL, FACT_LISTING_SQL, _with
+from quartermart.plans.silver import (
+    CLEAN_CALENDAR_SQL,
+    CLEAN_LISTINGS_SQL,
+    SQL_DATE,
+    TYPED_CALENDAR_SQL,
+    typed_calendar,
+)
+from quartermart.sources.snapshots import CALENDAR_COLUMNS, LISTINGS_COLUMNS
 
 LINEAGE = ("_source_city", "_source_quarter", "_ingested_at")
 RAW_SNAPSHOT = {"city": "_source_city", "quarter_label": "_source_quarter"}
@@ -86,3 +94,78 @@ def duplicate_conflicts(raw_listings: DataFrame, raw_calendar: DataFrame) -> Dat
         F.col("versions").cast("long"),
     )
     return listings.unionByName(calendar)
+
+
+# Reference SQL (DuckDB) for the profiles, over the raw tables as views of the same names.
+DEDUPE_REPORT_SQL = _with(CLEAN_LISTINGS_SQL, CLEAN_CALENDAR_SQL) + """
+SELECT 'listings' AS dataset, (SELECT count(*) FROM listing_snapshots) AS rows_before,
+       (SELECT count(*) FROM clean_listings) AS rows_after,
+       (SELECT count(*) FROM listing_snapshots) - (SELECT count(*) FROM clean_listings) AS rows_removed
+UNION ALL
+SELECT 'calendar', (SELECT count(*) FROM calendar_snapshots), (SELECT count(*) FROM clean_calendar),
+       (SELECT count(*) FROM calendar_snapshots) - (SELECT count(*) FROM clean_calendar)"""
+
+SNAPSHOT_COUNTS_SQL = _with(CLEAN_LISTINGS_SQL, CLEAN_CALENDAR_SQL, DIM_NEIGHBOURHOOD_SQL, FACT_LISTING_SQL, FACT_CALENDAR_SQL) + """
+SELECT 'bronze_listings' AS layer, _source_city AS city, _source_quarter AS quarter_label, count(*) AS row_count FROM listing_snapshots GROUP BY ALL
+UNION ALL SELECT 'bronze_calendar', _source_city, _source_quarter, count(*) FROM calendar_snapshots GROUP BY ALL
+UNION ALL SELECT 'silver_listings', city, quarter_label, count(*) FROM clean_listings GROUP BY ALL
+UNION ALL SELECT 'silver_calendar', city, quarter_label, count(*) FROM clean_calendar GROUP BY ALL
+UNION ALL SELECT 'fact_listing_snapshot', city, quarter_label, count(*) FROM fact_listing_snapshot GROUP BY ALL
+UNION ALL SELECT 'fact_calendar_availability', city, quarter_label, count(*) FROM fact_calendar_availability GROUP BY ALL"""
+
+PRICE_NULL_RATE_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) IS NULL) AS null_price_rows,
+       100.0 * count(*) FILTER (WHERE TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) IS NULL)
+         / NULLIF(count(*), 0) AS null_price_pct
+FROM listing_snapshots"""
+
+CALENDAR_PRICE_COVERAGE_SQL = """
+SELECT _source_quarter AS quarter_label, count(*) FILTER (WHERE price IS NOT NULL AND price <> '') AS priced_rows,
+       count(*) AS total_rows
+FROM calendar_snapshots GROUP BY ROLLUP (_source_quarter)"""
+
+CALENDAR_FLAG_COUNTS_SQL = "WITH " + TYPED_CALENDAR_SQL + """
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE has_nights_anomaly) AS nights_anomaly_rows,
+       count(*) FILTER (WHERE NOT has_valid_availability) AS invalid_availability_rows,
+       count(*) FILTER (WHERE "date" IS NULL) AS null_date_rows
+FROM typed_calendar"""
+
+ROOM_TYPE_MAPPING_REPORT_SQL = """
+SELECT room_type AS raw_room_type,
+       CASE WHEN lower(room_type) LIKE '%entire%' THEN 'Entire place'
+            WHEN lower(room_type) LIKE '%private%' THEN 'Private room'
+            WHEN lower(room_type) LIKE '%shared%' THEN 'Shared room'
+            WHEN lower(room_type) LIKE '%hotel%' THEN 'Hotel room'
+            ELSE room_type END AS room_type,
+       count(*) AS row_count
+FROM listing_snapshots GROUP BY 1, 2"""
+
+
+def _null_profile_sql(table: str, dataset: str, columns: tuple[str, ...]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL OR trim(\"{c}\") = '') AS \"{c}\"" for c in columns)
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"""
+SELECT '{dataset}' AS dataset, city, quarter_label, column_name, total_rows, missing_rows FROM (
+  UNPIVOT (SELECT _source_city AS city, _source_quarter AS quarter_label, count(*) AS total_rows, {counts}
+           FROM {table} GROUP BY ALL)
+  ON {cols} INTO NAME column_name VALUE missing_rows) u"""
+
+
+COLUMN_NULL_PROFILE_SQL = (
+    _null_profile_sql("listing_snapshots", "listings", LISTINGS_COLUMNS)
+    + " UNION ALL "
+    + _null_profile_sql("calendar_snapshots", "calendar", CALENDAR_COLUMNS)
+)
+
+DUPLICATE_CONFLICTS_SQL = f"""
+SELECT 'listings' AS dataset, id AS listing_id, _source_city AS city, _source_quarter AS quarter_label,
+       CAST(NULL AS DATE) AS "date", sum(n) AS row_count, count(*) AS versions
+FROM (SELECT id, _source_city, _source_quarter, count(*) AS n
+      FROM listing_snapshots GROUP BY {", ".join(c for c in LISTINGS_COLUMNS)}, _source_city, _source_quarter) v
+GROUP BY id, _source_city, _source_quarter HAVING sum(n) >= 2
+UNION ALL
+SELECT 'calendar', listing_id, _source_city, _source_quarter, d, sum(n), count(*)
+FROM (SELECT listing_id, {SQL_DATE.format(c='"date"')} AS d, _source_city, _source_quarter, count(*) AS n
+      FROM calendar_snapshots GROUP BY {", ".join(f'"{c}"' for c in CALENDAR_COLUMNS)}, _source_city, _source_quarter) v
+GROUP BY listing_id, d, _source_city, _source_quarter HAVING sum(n) >= 2"""

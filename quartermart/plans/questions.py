@@ -11,6 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quartermart.operators.relational import lookup_key, share_of_group, top_k_with_ties
+from quartermart.plans.gold import (
+    CALENDAR_STAR_SQL,
+    DIM_NEIGHBOURHOOD_SQL,
+    FACT_CALENDAR_SQL,
+    FACT_LISTING_SQL,
+    LISTING_STAR_SQL,
+    _with,
+)
+from quartermart.plans.silver import CLEAN_CALENDAR_SQL, CLEAN_LISTINGS_SQL
 
 SNAPSHOT = ("city", "quarter_label")
 
@@ -268,3 +277,138 @@ def orphan_calendar_listings(silver_calendar: DataFrame, silver_listings: DataFr
     """Calendar listing snapshots with no listing row in the same snapshot."""
     per = silver_calendar.groupBy("listing_id", *SNAPSHOT).agg(_n().alias("calendar_rows"))
     return per.join(silver_listings.select("listing_id", *SNAPSHOT), ["listing_id", *SNAPSHOT], "left_anti")
+
+
+# Reference SQL (DuckDB) for the questions, over the raw tables as views of the same names.
+
+AVG_PRICE_BY_NEIGHBOURHOOD_CTE = """
+avg_price_by_neighbourhood AS (
+  SELECT n.city, n.neighbourhood_name, f.quarter_label, count(*) AS listing_count, avg(f.price) AS avg_price,
+         avg(CASE WHEN f.room_type = 'Entire place' THEN f.price END) AS avg_price_entire_place,
+         avg(CASE WHEN f.room_type = 'Private room' THEN f.price END) AS avg_price_private_room
+  FROM fact_listing_snapshot f JOIN dim_neighbourhood n ON f.neighbourhood_key = n.neighbourhood_key
+  WHERE f.price IS NOT NULL
+  GROUP BY n.city, n.neighbourhood_name, f.quarter_label)"""
+AVG_PRICE_BY_NEIGHBOURHOOD_SQL = LISTING_STAR_SQL + "," + AVG_PRICE_BY_NEIGHBOURHOOD_CTE + " SELECT * FROM avg_price_by_neighbourhood"
+
+PRICE_CHANGE_BY_NEIGHBOURHOOD_SQL = LISTING_STAR_SQL + "," + AVG_PRICE_BY_NEIGHBOURHOOD_CTE + """
+SELECT city, neighbourhood_name, quarter_label, avg_price,
+       lag(quarter_label) OVER w AS previous_quarter_label, lag(avg_price) OVER w AS previous_avg_price,
+       CASE WHEN lag(avg_price) OVER w <> 0 THEN 100 * (avg_price - lag(avg_price) OVER w) / lag(avg_price) OVER w END AS change_pct
+FROM avg_price_by_neighbourhood
+WINDOW w AS (PARTITION BY city, neighbourhood_name ORDER BY quarter_label)"""
+
+_OCC = "count(*) AS total_listing_days, count(*) FILTER (WHERE NOT available) AS booked_days, " \
+       "count(*) FILTER (WHERE NOT available) / count(*) AS occupancy_rate"
+
+OCCUPANCY_RATE_BY_CITY_SQL = _with(CLEAN_CALENDAR_SQL, FACT_CALENDAR_SQL) + f"""
+SELECT city, quarter_label, {_OCC} FROM fact_calendar_availability WHERE has_valid_availability GROUP BY city, quarter_label"""
+
+WEEKEND_OCCUPANCY_SQL = CALENDAR_STAR_SQL + f"""
+SELECT c.city, c.quarter_label, d.is_weekend, {_OCC}
+FROM fact_calendar_availability c JOIN dim_date d ON c.date_key = d.date_key
+WHERE c.has_valid_availability GROUP BY c.city, c.quarter_label, d.is_weekend"""
+
+MONTHLY_OCCUPANCY_SQL = CALENDAR_STAR_SQL + f"""
+SELECT c.city, c.quarter_label, d.year, d.month, {_OCC}
+FROM fact_calendar_availability c JOIN dim_date d ON c.date_key = d.date_key
+WHERE c.has_valid_availability GROUP BY c.city, c.quarter_label, d.year, d.month"""
+
+FORWARD_OCCUPANCY_SQL = CALENDAR_STAR_SQL + f"""
+SELECT city, quarter_label, horizon_bucket, {_OCC} FROM (
+  SELECT c.city, c.quarter_label, c.available,
+    CASE WHEN date_diff('day', m.scrape_date, d."date") BETWEEN 0 AND 29 THEN '000-029'
+         WHEN date_diff('day', m.scrape_date, d."date") BETWEEN 30 AND 89 THEN '030-089'
+         WHEN date_diff('day', m.scrape_date, d."date") BETWEEN 90 AND 179 THEN '090-179'
+         WHEN date_diff('day', m.scrape_date, d."date") BETWEEN 180 AND 364 THEN '180-364' END AS horizon_bucket
+  FROM fact_calendar_availability c
+  JOIN dim_date d ON c.date_key = d.date_key
+  JOIN (SELECT DISTINCT city, quarter_label, scrape_date FROM snapshot_manifest) m
+    ON c.city = m.city AND c.quarter_label = m.quarter_label
+  WHERE c.has_valid_availability) x
+WHERE horizon_bucket IS NOT NULL
+GROUP BY city, quarter_label, horizon_bucket"""
+
+OCCUPANCY_BY_NEIGHBOURHOOD_SQL = _with(
+    CLEAN_LISTINGS_SQL, DIM_NEIGHBOURHOOD_SQL, FACT_LISTING_SQL, CLEAN_CALENDAR_SQL, FACT_CALENDAR_SQL
+) + f"""
+SELECT c.city, c.quarter_label, n.neighbourhood_name, {_OCC}
+FROM fact_calendar_availability c
+JOIN fact_listing_snapshot f ON c.listing_id = f.listing_id AND c.city = f.city AND c.quarter_label = f.quarter_label
+JOIN dim_neighbourhood n ON f.neighbourhood_key = n.neighbourhood_key
+WHERE c.has_valid_availability
+GROUP BY c.city, c.quarter_label, n.neighbourhood_name"""
+
+ROOM_TYPE_MIX_BY_CITY_SQL = LISTING_STAR_SQL + """
+SELECT city, quarter_label, room_type, count(*) AS listing_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY city, quarter_label) AS pct_of_city_listings
+FROM fact_listing_snapshot GROUP BY city, quarter_label, room_type"""
+
+ROOM_TYPE_MIX_BY_NEIGHBOURHOOD_SQL = LISTING_STAR_SQL + """
+SELECT f.city, f.quarter_label, n.neighbourhood_name, f.room_type, count(*) AS listing_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY f.city, f.quarter_label, n.neighbourhood_name) AS pct_of_neighbourhood_listings
+FROM fact_listing_snapshot f JOIN dim_neighbourhood n ON f.neighbourhood_key = n.neighbourhood_key
+GROUP BY f.city, f.quarter_label, n.neighbourhood_name, f.room_type"""
+
+TOP_NEIGHBOURHOODS_SQL = LISTING_STAR_SQL + """
+SELECT * FROM (
+  SELECT n.city, n.neighbourhood_name, f.quarter_label, count(*) AS listing_count,
+         CAST(rank() OVER (PARTITION BY n.city, f.quarter_label ORDER BY count(*) DESC) AS INTEGER) AS rnk
+  FROM fact_listing_snapshot f JOIN dim_neighbourhood n ON f.neighbourhood_key = n.neighbourhood_key
+  GROUP BY n.city, n.neighbourhood_name, f.quarter_label) r
+WHERE rnk <= 10"""
+
+CITY_COMPARISON_SUMMARY_SQL = LISTING_STAR_SQL + """
+SELECT city, quarter_label, count(*) AS total_listings, avg(price) AS avg_price,
+       count(*) FILTER (WHERE host_is_superhost) AS superhost_count,
+       count(*) FILTER (WHERE host_is_superhost) / count(*) AS superhost_pct,
+       avg(review_scores_rating) AS avg_review_score
+FROM fact_listing_snapshot GROUP BY city, quarter_label"""
+
+HOST_CONCENTRATION_SQL = LISTING_STAR_SQL + """
+SELECT city, quarter_label, CAST(sum(n) AS BIGINT) AS listings, count(*) AS hosts,
+       count(*) FILTER (WHERE n >= 2) AS multi_listing_hosts,
+       COALESCE(sum(n) FILTER (WHERE n >= 2), 0) / sum(n) AS multi_listing_share,
+       max(n) / sum(n) AS top_host_share
+FROM (SELECT city, quarter_label, host_id, count(*) AS n FROM fact_listing_snapshot GROUP BY ALL) h
+GROUP BY city, quarter_label"""
+
+LISTING_CHURN_BY_QUARTER_SQL = _with(CLEAN_LISTINGS_SQL) + """,
+present AS (SELECT DISTINCT listing_id, city, quarter_label FROM clean_listings),
+labels AS (SELECT city, quarter_label, lag(quarter_label) OVER (PARTITION BY city ORDER BY quarter_label) AS previous_quarter_label
+           FROM (SELECT DISTINCT city, quarter_label FROM present) x),
+sizes AS (SELECT city, quarter_label, count(*) AS listings FROM present GROUP BY ALL),
+retained AS (SELECT l.city, l.quarter_label, count(*) AS retained_listings
+             FROM labels l JOIN present a ON a.city = l.city AND a.quarter_label = l.quarter_label
+             JOIN present b ON b.city = l.city AND b.quarter_label = l.previous_quarter_label AND b.listing_id = a.listing_id
+             GROUP BY ALL)
+SELECT l.city, l.quarter_label, l.previous_quarter_label, s.listings,
+       s.listings - COALESCE(r.retained_listings, 0) AS new_listings,
+       COALESCE(r.retained_listings, 0) AS retained_listings,
+       COALESCE(p.listings, 0) - COALESCE(r.retained_listings, 0) AS vanished_listings
+FROM labels l JOIN sizes s ON s.city = l.city AND s.quarter_label = l.quarter_label
+LEFT JOIN sizes p ON p.city = l.city AND p.quarter_label = l.previous_quarter_label
+LEFT JOIN retained r ON r.city = l.city AND r.quarter_label = l.quarter_label"""
+
+LISTING_LIFESPANS_SQL = _with(CLEAN_LISTINGS_SQL) + """
+SELECT s.listing_id, s.city, s.first_quarter, s.last_quarter, s.snapshots_present,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT city, quarter_label FROM snapshot_manifest) m
+             WHERE m.city = s.city AND m.quarter_label BETWEEN s.first_quarter AND s.last_quarter) AS INTEGER) AS snapshots_possible,
+       s.snapshots_present < (SELECT count(*) FROM (SELECT DISTINCT city, quarter_label FROM snapshot_manifest) m
+             WHERE m.city = s.city AND m.quarter_label BETWEEN s.first_quarter AND s.last_quarter) AS has_gap
+FROM (SELECT listing_id, city, min(quarter_label) AS first_quarter, max(quarter_label) AS last_quarter,
+             CAST(count(DISTINCT quarter_label) AS INTEGER) AS snapshots_present
+      FROM clean_listings GROUP BY listing_id, city) s"""
+
+UNMATCHED_NEIGHBOURHOODS_SQL = _with(CLEAN_LISTINGS_SQL, DIM_NEIGHBOURHOOD_SQL) + """
+SELECT l.city, l.quarter_label, l.neighbourhood, count(*) AS listing_count
+FROM clean_listings l LEFT JOIN dim_neighbourhood d ON l.neighbourhood = d.neighbourhood_name AND l.city = d.city
+WHERE d.neighbourhood_key IS NULL
+GROUP BY l.city, l.quarter_label, l.neighbourhood"""
+
+ORPHAN_CALENDAR_LISTINGS_SQL = _with(CLEAN_LISTINGS_SQL, CLEAN_CALENDAR_SQL) + """
+SELECT c.listing_id, c.city, c.quarter_label, count(*) AS calendar_rows
+FROM clean_calendar c
+WHERE NOT EXISTS (SELECT 1 FROM clean_listings l
+                  WHERE l.listing_id = c.listing_id AND l.city = c.city AND l.quarter_label = c.quarter_label)
+GROUP BY c.listing_id, c.city, c.quarter_label"""

@@ -170,7 +170,7 @@ clean_listings AS (
         {SQL_INT.format(c="number_of_reviews")} AS number_of_reviews,
         COALESCE({SQL_INT.format(c="number_of_reviews")} > 0, FALSE) AS has_reviews,
         TRY_CAST(review_scores_rating AS DOUBLE) AS review_scores_rating,
-        _source_city AS city, _source_quarter AS quarter_label, _ingested_at
+        _source_city AS city, _source_quarter AS quarter_label, timezone('UTC', _ingested_at) AS _ingested_at
       FROM listing_snapshots) t) r
   WHERE rn = 1)"""
 
@@ -183,7 +183,7 @@ typed_calendar AS (
     {SQL_INT.format(c="minimum_nights")} AS minimum_nights,
     {SQL_INT.format(c="maximum_nights")} AS maximum_nights,
     COALESCE({SQL_INT.format(c="minimum_nights")} > {SQL_INT.format(c="maximum_nights")}, FALSE) AS has_nights_anomaly,
-    _source_city AS city, _source_quarter AS quarter_label, _ingested_at
+    _source_city AS city, _source_quarter AS quarter_label, timezone('UTC', _ingested_at) AS _ingested_at
   FROM calendar_snapshots)"""
 
 CLEAN_CALENDAR_SQL = f"""{TYPED_CALENDAR_SQL},
