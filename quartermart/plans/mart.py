@@ -117,7 +117,7 @@ class Mart:
 
 # Storage layout of the written mart: table name -> partition columns.
 LAYOUT: dict[str, tuple[str, ...]] = {
-    "silver_listings": ("city",),
+    "silver_listings": ("city", "quarter_label"),
     "silver_calendar": ("city", "quarter_label"),
     "dim_date": (),
     "dim_neighbourhood": (),

@@ -113,8 +113,12 @@ class GenerationalTable:
         head = self.head()
         return None if head is None else self.spark.read.parquet(head["folder"])
 
-    def commit(self, df: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` to a fresh folder, then append the switch to the log."""
+    def commit(self, df: DataFrame, label: str | None = None, partition_by: Sequence[str] = (), before_switch=None) -> str:
+        """Write ``df`` to a fresh folder, then append the switch to the log.
+
+        ``before_switch`` is called between the two; if it raises, the new folder stays
+        uncommitted and readers keep the previous generation.
+        """
         head = self.head()
         generation = 0 if head is None else head["generation"] + 1
         folder = f"{self.root}/data/g={uuid.uuid4().hex}"
@@ -122,6 +126,8 @@ class GenerationalTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
+        if before_switch is not None:
+            before_switch()
         entry = self.spark.createDataFrame(
             [(generation, folder, label)], "generation long, folder string, label string"
         ).withColumn("committed_at", F.current_timestamp())
