@@ -145,7 +145,7 @@ def write_layer(df: DataFrame, out_root: str, name: str) -> DataFrame:
         write_partitioned(df, path, by)
     else:
         write_table(df, path)
-    return restore_order(read_table(df.sparkSession, path), df.columns)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def restore_order(df: DataFrame, columns) -> DataFrame:
@@ -161,7 +161,7 @@ def cluster_tables(spark: SparkSession, out_root: str, sources: dict[str, DataFr
         path = f"{out_root}/{copy_name}"
         part = LAYOUT.get(name, ())
         write_partitioned(clustered(src, by, part), path, part) if part else write_table(clustered(src, by), path)
-        copy = restore_order(read_table(spark, path), src.columns)
+        copy = read_table(spark, path, src.schema)
         rows.append((copy_name, copy.count(), same_rows(src, copy)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_rows boolean")
 

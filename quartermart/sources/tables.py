@@ -8,8 +8,10 @@ appending one row to a small commit log.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ class UnsafeWriteError(ValueError):
 
 
 def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:") :] if p.startswith("file:") else p
+    """A comparable form of a path or URI: local paths and ``file:`` URIs become plain paths."""
+    u = urlparse(path)
+    if u.scheme in ("", "file"):
+        return posixpath.normpath(u.path or "/")
+    return f"{u.scheme}://{u.netloc}{posixpath.normpath(u.path or '/')}"
 
 
 def input_paths(df: DataFrame) -> list[str]:
@@ -35,15 +40,21 @@ def input_paths(df: DataFrame) -> list[str]:
 
 def guard_destination(df: DataFrame, path: str) -> None:
     """Raise UnsafeWriteError when ``df`` reads files under ``path``."""
-    dest = _norm(path) + "/"
+    dest = _norm(path).rstrip("/") + "/"
     for f in input_paths(df):
-        if _norm(f).startswith(dest) or _norm(f) + "/" == dest:
+        if (_norm(f).rstrip("/") + "/").startswith(dest):
             raise UnsafeWriteError(f"refusing to overwrite {path}: the plan reads it")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored table; filters and projections reach the Parquet reader."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan a stored table; filters and projections reach the Parquet reader.
+
+    With ``schema`` the columns, partition columns included, get the declared types
+    instead of types inferred from folder names, in the declared order.
+    """
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, path: str) -> None:
