@@ -17,6 +17,9 @@ ColumnOrName = Column | str
 # Integer text: optional sign, digits, then an optional fraction that is truncated away.
 INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
+# Blank characters trimmed from both ends of integer text.
+BLANKS = " \t\n\r"
+
 # Room-type rules: the first needle found, case-insensitively, anywhere in the text wins.
 ROOM_TYPE_RULES: tuple[tuple[str, str], ...] = (
     ("entire", "Entire place"),
@@ -41,8 +44,13 @@ def parse_double(c: ColumnOrName) -> Column:
 
 
 def parse_int(c: ColumnOrName) -> Column:
-    """Integer text to int: trimmed, optional sign and fraction, truncated, NULL outside int range."""
-    return F.regexp_extract(F.trim(_col(c)), INTEGER_TEXT, 1).try_cast("int")
+    """Integer text to int: trimmed, optional sign and fraction, truncated, NULL outside int range.
+
+    Plain integer text, the common case, is read by a strict cast; only text the cast
+    rejects goes through the regular expression that strips a fraction.
+    """
+    trimmed = F.trim(_col(c), F.lit(BLANKS))
+    return F.coalesce(trimmed.try_cast("int"), F.regexp_extract(trimmed, INTEGER_TEXT, 1).try_cast("int"))
 
 
 def parse_date(c: ColumnOrName) -> Column:

@@ -132,7 +132,10 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the silver layer, over the raw tables as views of the same names.
 # Integer text: sign, digits and an optional fraction, truncated. Dates: year, optional
 # month and day of one or two digits, then an optional time part.
-SQL_INT = "TRY_CAST(NULLIF(regexp_extract(trim({c}), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
+SQL_INT = (
+    "TRY_CAST(NULLIF(regexp_extract(trim({c}, ' ' || chr(9) || chr(10) || chr(13)), "
+    "'^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
+)
 SQL_DATE = (
     "TRY_CAST(CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?$') THEN "
     "regexp_extract(trim({c}), '^([0-9]{{4}})', 1) || '-' || "

@@ -69,3 +69,7 @@ def test_surrogate_key_ignores_partitioning(spark, parts):
     a = {tuple(r) for r in df.select("name", surrogate_key("city", "name")).collect()}
     b = {tuple(r) for r in df.repartition(parts).select("name", surrogate_key("city", "name")).collect()}
     assert a == b and len({k for _, k in a}) == 200
+
+
+def test_parse_int_trims_tabs_and_newlines_alike(spark):
+    assert one_col(spark, ["\t3", "3\n", " 3", "\t2.5 ", "\t"], parse_int) == [3, 3, 3, 2, None]
