@@ -150,6 +150,15 @@ def forward_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return questions.forward_occupancy(m.fact_calendar_availability, m.dim_date, m.raw.manifest)
 
 
+def occupancy_by_room_type(spark: SparkSession, root: str) -> DataFrame:
+    m = mart(spark, root)
+    return questions.occupancy_by_room_type(m.fact_calendar_availability, m.fact_listing_snapshot)
+
+
+def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return questions.listing_price_changes(mart(spark, root).silver_listings)
+
+
 def room_type_mix_by_city(spark: SparkSession, root: str) -> DataFrame:
     return questions.room_type_mix_by_city(mart(spark, root).fact_listing_snapshot)
 

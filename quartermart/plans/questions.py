@@ -279,6 +279,46 @@ def orphan_calendar_listings(silver_calendar: DataFrame, silver_listings: DataFr
     return per.join(silver_listings.select("listing_id", *SNAPSHOT), ["listing_id", *SNAPSHOT], "left_anti")
 
 
+def occupancy_by_room_type(calendar_fact: DataFrame, fact: DataFrame) -> DataFrame:
+    """Booked share of listing-days per room type, city and snapshot.
+
+    Valid days are summed per listing snapshot before they meet the listing fact, whose
+    room type labels them; days of listings without a listing row in that snapshot are
+    left out and a NULL room type is its own group.
+    """
+    per_listing = (
+        _valid_days(calendar_fact)
+        .groupBy("listing_id", *SNAPSHOT)
+        .agg(_n().alias("total_listing_days"), F.count_if(~F.col("available")).alias("booked_days"))
+    )
+    typed = per_listing.join(fact.select("listing_id", *SNAPSHOT, "room_type"), ["listing_id", *SNAPSHOT], "inner")
+    return _rollup_counts(typed, [*SNAPSHOT, "room_type"])
+
+
+def listing_price_changes(silver_listings: DataFrame) -> DataFrame:
+    """Listings whose nightly price differs from their previous priced snapshot.
+
+    Per (listing, city), priced snapshots (price neither NULL nor NaN) are ordered by
+    label; each one whose price differs from the one before gives a row with both prices
+    and the percentage change (NULL when the earlier price is 0).
+    """
+    priced = silver_listings.where(F.col("price").isNotNull() & ~F.isnan("price")).select(
+        "listing_id", *SNAPSHOT, "price"
+    )
+    w = Window.partitionBy("listing_id", "city").orderBy("quarter_label")
+    prev = priced.select(
+        "listing_id",
+        *SNAPSHOT,
+        F.lag("quarter_label").over(w).alias("previous_quarter_label"),
+        F.lag("price").over(w).alias("previous_price"),
+        "price",
+    )
+    p = F.col("previous_price")
+    return prev.where(p.isNotNull() & (p != F.col("price"))).withColumn(
+        "change_pct", F.when(p != 0, (F.col("price") - p) * 100.0 / p)
+    )
+
+
 # Reference SQL (DuckDB) for the questions, over the raw tables as views of the same names.
 
 AVG_PRICE_BY_NEIGHBOURHOOD_CTE = """
@@ -412,3 +452,21 @@ FROM clean_calendar c
 WHERE NOT EXISTS (SELECT 1 FROM clean_listings l
                   WHERE l.listing_id = c.listing_id AND l.city = c.city AND l.quarter_label = c.quarter_label)
 GROUP BY c.listing_id, c.city, c.quarter_label"""
+
+OCCUPANCY_BY_ROOM_TYPE_SQL = _with(
+    CLEAN_LISTINGS_SQL, DIM_NEIGHBOURHOOD_SQL, FACT_LISTING_SQL, CLEAN_CALENDAR_SQL, FACT_CALENDAR_SQL
+) + f"""
+SELECT c.city, c.quarter_label, f.room_type, {_OCC}
+FROM fact_calendar_availability c
+JOIN fact_listing_snapshot f ON c.listing_id = f.listing_id AND c.city = f.city AND c.quarter_label = f.quarter_label
+WHERE c.has_valid_availability
+GROUP BY c.city, c.quarter_label, f.room_type"""
+
+LISTING_PRICE_CHANGES_SQL = _with(CLEAN_LISTINGS_SQL) + """
+SELECT * FROM (
+  SELECT listing_id, city, quarter_label,
+         lag(quarter_label) OVER w AS previous_quarter_label, lag(price) OVER w AS previous_price, price,
+         CASE WHEN lag(price) OVER w <> 0 THEN (price - lag(price) OVER w) * 100.0 / lag(price) OVER w END AS change_pct
+  FROM clean_listings WHERE price IS NOT NULL AND NOT isnan(price)
+  WINDOW w AS (PARTITION BY listing_id, city ORDER BY quarter_label)) x
+WHERE previous_price IS NOT NULL AND previous_price <> price"""
