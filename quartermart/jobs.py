@@ -24,7 +24,8 @@ def mart(spark: SparkSession, root: str) -> Mart:
 
 
 def now_utc() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+    """The current instant, timezone-aware in UTC, so it means the same in any session time zone."""
+    return datetime.now(timezone.utc).replace(microsecond=0)
 
 
 # Silver
