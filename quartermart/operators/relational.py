@@ -47,3 +47,8 @@ def top_k_with_ties(df: DataFrame, partition: Sequence[str], metric: str, k: int
     """Rows whose rank (with gaps, largest metric first) is at most ``k``; ties at ``k`` all stay."""
     w = Window.partitionBy(*partition).orderBy(F.col(metric).desc())
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
+    """The first ``n`` rows by a given order (a top-k; ``n = 0`` gives a typed empty frame)."""
+    return df.orderBy(*order_by).limit(n)

@@ -112,3 +112,27 @@ def test_history_ignores_input_order(snapshots):
 def test_version_pairs_every_closed_with_current(snapshots):
     pairs = version_pairs(build(snapshots), history.HOST_KEYS)
     assert pairs.where("host_id = 'h5'").count() == 2
+
+
+def test_step_pieces_compose_to_the_step(spark, snapshots):
+    from quartermart.operators.scd2 import changed_keys, changed_rows, new_entities, scd2_close, scd2_init
+
+    keys, tracked = list(history.HOST_KEYS), list(history.HOST_TRACKED)
+    first = snapshots.where(F.col("quarter_label") == A)
+    dim = scd2_init(first, keys, tracked, A)
+    snap = snapshots.where(F.col("quarter_label") == B)
+    current = dim.where("is_current")
+    changed = changed_keys(current, snap, keys, tracked)
+    closed = scd2_close(dim, changed, keys, B)
+    inserted = scd2_init(changed_rows(snap, changed, keys).unionByName(new_entities(snap, current, keys)), keys, tracked, B)
+    composed = closed.unionByName(inserted.select(*closed.columns))
+    step = scd2_apply(dim, snap, keys, tracked, B)
+    assert sorted(map(tuple, composed.collect()), key=repr) == sorted(map(tuple, step.collect()), key=repr)
+
+
+def test_preview_is_a_top_k(spark):
+    from quartermart.operators.relational import preview
+
+    df = spark.range(100).select((F.col("id") * 37 % 100).alias("v"))
+    assert [r[0] for r in preview(df, 3, [F.col("v").desc()]).collect()] == [99, 98, 97]
+    assert preview(df, 0, ["v"]).count() == 0
