@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartermart.operators import profile
@@ -138,7 +137,11 @@ CLUSTERED: dict[str, tuple[str, str]] = {
 
 
 def write_layer(df: DataFrame, out_root: str, name: str) -> DataFrame:
-    """Replace one stored table, then return a scan of what was written (cutting lineage)."""
+    """Replace one stored table, then return a scan of what was written (cutting lineage).
+
+    The scan uses the plan's schema, so partition columns keep their declared types and
+    their place in the column order.
+    """
     path = f"{out_root}/{name}"
     by = LAYOUT.get(name, ())
     if by:
@@ -148,11 +151,6 @@ def write_layer(df: DataFrame, out_root: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema)
 
 
-def restore_order(df: DataFrame, columns) -> DataFrame:
-    """Partition columns move to the end on read; put them back in declared order."""
-    return df.select(*columns)
-
-
 def cluster_tables(spark: SparkSession, out_root: str, sources: dict[str, DataFrame]) -> DataFrame:
     """Write clustered copies next to their sources and check each copy holds the same rows."""
     rows = []
@@ -277,10 +275,3 @@ def write_mart(mart: Mart, out_root: str) -> dict[str, DataFrame]:
     written["dim_listing"] = write_layer(history.dim_listing(fact), out_root, "dim_listing")
     return written
 
-
-def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    return profile.table_counts(tables)
-
-
-def row_counts(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
