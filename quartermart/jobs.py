@@ -128,32 +128,32 @@ def price_change_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def occupancy_rate_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return questions.occupancy_rate_by_city(mart(spark, root).fact_calendar_availability)
+    return questions.occupancy_rate_by_city(mart(spark, root).calendar_day_status)
 
 
 def occupancy_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.occupancy_by_neighbourhood(m.fact_calendar_availability, m.fact_listing_snapshot, m.dim_neighbourhood)
+    return questions.occupancy_by_neighbourhood(m.calendar_day_status, m.fact_listing_snapshot, m.dim_neighbourhood)
 
 
 def weekend_occupancy(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.weekend_occupancy(m.fact_calendar_availability, m.dim_date)
+    return questions.weekend_occupancy(m.calendar_day_status, m.dim_date)
 
 
 def monthly_occupancy(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.monthly_occupancy(m.fact_calendar_availability, m.dim_date)
+    return questions.monthly_occupancy(m.calendar_day_status, m.dim_date)
 
 
 def forward_occupancy(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.forward_occupancy(m.fact_calendar_availability, m.dim_date, m.raw.manifest)
+    return questions.forward_occupancy(m.calendar_day_status, m.dim_date, m.raw.manifest)
 
 
 def occupancy_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.occupancy_by_room_type(m.fact_calendar_availability, m.fact_listing_snapshot)
+    return questions.occupancy_by_room_type(m.calendar_day_status, m.fact_listing_snapshot)
 
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,11 @@ class Mart:
     def fact_calendar_availability(self) -> DataFrame:
         return gold.fact_calendar_availability(self.silver_calendar)
 
+    @cached_property
+    def calendar_day_status(self) -> DataFrame:
+        """The availability columns of the calendar fact, computed without the full dedupe."""
+        return silver.calendar_day_status(self.raw.calendar)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return gold.dim_date(self.silver_calendar)

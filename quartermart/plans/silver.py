@@ -129,6 +129,36 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     return dedupe(typed_calendar(raw), CALENDAR_KEYS)
 
 
+
+def calendar_day_status(raw: DataFrame) -> DataFrame:
+    """Availability of each silver calendar day, without the other calendar columns.
+
+    Equal to the ``listing_id, date_key, available, has_valid_availability, city,
+    quarter_label`` projection of the calendar fact. Under the silver rule a day's kept
+    row is the first by availability (booked, then free, then unparsed), so the kept
+    availability is the minimum of a small integer code: a fixed-width hash aggregate,
+    combined map-side, that reads only the date and availability text.
+    """
+    flag = parse_flag(text(raw, "available"))
+    code = F.when(flag == F.lit(False), 0).when(flag == F.lit(True), 1).otherwise(2)
+    days = raw.select(
+        text(raw, "listing_id").alias("listing_id"),
+        parse_date(text(raw, "date")).alias("date"),
+        F.col("_source_city").alias("city"),
+        F.col("_source_quarter").alias("quarter_label"),
+        code.alias("_code"),
+    )
+    per_day = days.groupBy(*CALENDAR_KEYS).agg(F.min("_code").alias("_code"))
+    d = F.col("date")
+    return per_day.select(
+        "listing_id",
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("date_key"),
+        F.when(F.col("_code") == 0, F.lit(False)).when(F.col("_code") == 1, F.lit(True)).alias("available"),
+        (F.col("_code") < 2).alias("has_valid_availability"),
+        "city",
+        "quarter_label",
+    )
+
 # Reference SQL (DuckDB) for the silver layer, over the raw tables as views of the same names.
 # Integer text: sign, digits and an optional fraction, truncated. Dates: year, optional
 # month and day of one or two digits, then an optional time part.

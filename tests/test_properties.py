@@ -91,3 +91,13 @@ def test_one_current_version_per_key(spark, sf001):
     for dim, keys in ((jobs.build_dim_host_history(spark, sf001), ["host_id", "city"]), (jobs.build_dim_listing_history(spark, sf001), ["listing_id", "city"])):
         bad = dim.groupBy(*keys).agg(F.count_if("is_current").alias("n")).where("n != 1")
         assert bad.count() == 0
+
+
+def test_day_status_equals_the_fact_projection(spark, sf001):
+    from quartermart.plans import inputs, silver
+
+    raw = inputs.raw(spark, sf001, inputs.CALENDAR)
+    cols = ["listing_id", "date_key", "available", "has_valid_availability", "city", "quarter_label"]
+    fact = jobs.build_fact_calendar_availability(spark, sf001).select(*cols)
+    status = silver.calendar_day_status(raw).select(*cols)
+    assert sorted(map(tuple, fact.collect()), key=repr) == sorted(map(tuple, status.collect()), key=repr)
