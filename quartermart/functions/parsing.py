@@ -17,9 +17,13 @@ ColumnOrName = Column | str
 # Integer text: optional sign, digits, then an optional fraction that is truncated away.
 INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
-# Blank characters trimmed from both ends of integer text.
+# Blank characters trimmed from both ends of integer and date text.
 BLANKS = " \t\n\r"
 
+# Date text: a four-digit year, then optionally a one- or two-digit month and day, then
+# optionally a space or 'T' followed by anything (a time part, which is ignored).
+DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+
 # Room-type rules: the first needle found, case-insensitively, anywhere in the text wins.
 ROOM_TYPE_RULES: tuple[tuple[str, str], ...] = (
     ("entire", "Entire place"),
@@ -59,7 +63,8 @@ def parse_date(c: ColumnOrName) -> Column:
     One- or two-digit months and days are accepted, a bare year or year-month means the
     first day, and a trailing time part is ignored; anything else is NULL.
     """
-    return _col(c).try_cast("date")
+    trimmed = F.trim(_col(c), F.lit(BLANKS))
+    return F.when(trimmed.rlike(DATE_TEXT), trimmed.try_cast("date"))
 
 
 def parse_flag(c: ColumnOrName, true: str = "t", false: str = "f") -> Column:

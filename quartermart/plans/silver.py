@@ -166,11 +166,12 @@ SQL_INT = (
     "TRY_CAST(NULLIF(regexp_extract(trim({c}, ' ' || chr(9) || chr(10) || chr(13)), "
     "'^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS INTEGER)"
 )
+_SQL_TRIM = "trim({c}, ' ' || chr(9) || chr(10) || chr(13))"
 SQL_DATE = (
-    "TRY_CAST(CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?$') THEN "
-    "regexp_extract(trim({c}), '^([0-9]{{4}})', 1) || '-' || "
-    "lpad(COALESCE(NULLIF(regexp_extract(trim({c}), '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') || '-' || "
-    "lpad(COALESCE(NULLIF(regexp_extract(trim({c}), '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') "
+    "TRY_CAST(CASE WHEN regexp_matches(" + _SQL_TRIM + ", '^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?$') THEN "
+    "regexp_extract(" + _SQL_TRIM + ", '^([0-9]{{4}})', 1) || '-' || "
+    "lpad(COALESCE(NULLIF(regexp_extract(" + _SQL_TRIM + ", '^[0-9]{{4}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') || '-' || "
+    "lpad(COALESCE(NULLIF(regexp_extract(" + _SQL_TRIM + ", '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') "
     "END AS DATE)"
 )
 SQL_FLAG = "CASE WHEN {c} = 't' THEN TRUE WHEN {c} = 'f' THEN FALSE END"

@@ -73,3 +73,9 @@ def test_surrogate_key_ignores_partitioning(spark, parts):
 
 def test_parse_int_trims_tabs_and_newlines_alike(spark):
     assert one_col(spark, ["\t3", "3\n", " 3", "\t2.5 ", "\t"], parse_int) == [3, 3, 3, 2, None]
+
+
+def test_parse_date_needs_a_four_digit_unsigned_year(spark):
+    values = ["20245-01-01", "+2025-01-01", "-2025-01-01", "202-01-01", "\t2025-01-01", "2025-01-01T", "2025-1-1 junk", "2025-01-"]
+    want = [None, None, None, None, date(2025, 1, 1), date(2025, 1, 1), date(2025, 1, 1), None]
+    assert one_col(spark, values, parse_date) == want
