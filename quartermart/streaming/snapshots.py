@@ -1,14 +1,18 @@
 """Streaming maintenance of mart tables from raw snapshot rows.
 
-Every job has the same shape. Each micro-batch is first written, whole, into an
-append-only raw log partitioned by snapshot (city and label) and batch id; a retried
-batch overwrites its own batch partition, so replays never duplicate rows. The
-derived table is then recomputed from the log for the snapshots the batch touched
-only, and written with a dynamic partition overwrite, which replaces those
-partitions and leaves every other snapshot's files alone. The derived table is thus
-always a pure function of the rows seen so far: late rows, rows arriving in another
-order and restarts all give the same result, and a row that wins deduplication can
-arrive after the row it displaces.
+Calendar occupancy is kept with stateful streaming deduplication (see
+:func:`calendar_day_events`): per batch, work grows with the batch only.
+
+Silver listings and host history are kept by a log-and-recompute pattern. Each
+micro-batch is first written, whole, into an append-only raw log partitioned by
+snapshot (city and label) and batch id; a retried batch overwrites its own batch
+partition, so replays never duplicate rows. The derived table is then recomputed from
+the log for the snapshots (or cities) the batch touched only, and written with a
+dynamic partition overwrite, which replaces those partitions and leaves every other
+snapshot's files alone. The derived table is thus always a pure function of the rows
+seen so far: late rows, rows arriving in another order and restarts all give the same
+result, and a row that wins deduplication can arrive after the row it displaces. A
+batch costs one snapshot's listing rows, which are small next to the calendar.
 
 Progress is the streaming checkpoint (offsets and commits), kept in a durable folder
 given by the caller.
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermart.operators.scd2 import scd2_history
-from quartermart.plans import history, questions, silver
+from quartermart.plans import history, silver
 
 SNAPSHOT_COLS = ("_source_city", "_source_quarter")
 
@@ -77,24 +81,63 @@ def listing_ingest_handler(spark: SparkSession, log_path: str, silver_path: str)
     return handle
 
 
-def calendar_occupancy_handler(spark: SparkSession, log_path: str, occupancy_path: str) -> Callable[[DataFrame, int], None]:
-    """Keep occupancy per city and label equal to ``occupancy_rate_by_city`` over the rows seen.
+def calendar_day_events(rows: DataFrame) -> DataFrame:
+    """Turn streamed raw calendar rows into first-occurrence events per listing-day.
 
-    Each touched snapshot's calendar is re-deduplicated from the log, so a listing-day
-    counts once, decided by the silver rule even when the deciding row arrives late.
+    Under the silver rule a listing-day counts towards occupancy once any of its rows has
+    a parsed availability, and is booked once any row says booked; both only ever switch
+    on. So each day emits a ``day`` event the first time a valid row arrives and a
+    ``booked`` event the first time a booked row arrives, kept unique by Spark's stateful
+    streaming deduplication (state per listing-day, no watermark, so late rows are never
+    dropped). Counting events gives exactly the batch occupancy, whatever the arrival
+    order, and each batch costs work proportional to its own rows.
+    """
+    flag = silver.parse_flag(silver.text(rows, "available"))
+    kinds = F.filter(
+        F.array(F.when(flag.isNotNull(), F.lit("day")), F.when(flag == F.lit(False), F.lit("booked"))),
+        lambda k: k.isNotNull(),
+    )
+    days = rows.select(
+        silver.text(rows, "listing_id").alias("listing_id"),
+        silver.parse_date(silver.text(rows, "date")).alias("date"),
+        F.col("_source_city").alias("city"),
+        F.col("_source_quarter").alias("quarter_label"),
+        F.explode(kinds).alias("kind"),
+    )
+    return days.dropDuplicates([*silver.CALENDAR_KEYS, "kind"])
+
+
+def occupancy_delta_handler(deltas_path: str) -> Callable[[DataFrame, int], None]:
+    """Write each batch's new events, counted per snapshot and kind, under its batch id.
+
+    A replayed batch overwrites its own partition, so counts are never added twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _log_batch(batch, batch_id, log_path)
-        if not touched:
-            return
-        cal = silver.clean_calendar(_touched_rows(spark, log_path, touched))
-        occ = questions.occupancy_rate_by_city(cal)
-        _overwrite_partitions(occ.withColumn("_city", F.col("city")).withColumn("_label", F.col("quarter_label")), occupancy_path, ("_city", "_label"))
+        counts = batch.groupBy("city", "quarter_label", "kind").agg(F.count(F.lit(1)).alias("n"))
+        (
+            counts.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch")
+            .parquet(deltas_path)
+        )
 
     return handle
 
 
+def occupancy_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
+    """Occupancy per city and snapshot from the event counts written so far."""
+    d = spark.read.parquet(deltas_path)
+    per = d.groupBy("city", "quarter_label").agg(
+        F.sum(F.when(F.col("kind") == "day", F.col("n")).otherwise(0)).cast("long").alias("total_listing_days"),
+        F.sum(F.when(F.col("kind") == "booked", F.col("n")).otherwise(0)).cast("long").alias("booked_days"),
+    )
+    return per.where(F.col("total_listing_days") > 0).withColumn(
+        "occupancy_rate", F.col("booked_days") / F.col("total_listing_days")
+    )
+
+
 def host_history_handler(spark: SparkSession, log_path: str, dim_path: str) -> Callable[[DataFrame, int], None]:
     """Keep host history equal to ``build_dim_host_history`` over the listing rows seen.
 
