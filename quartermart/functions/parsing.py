@@ -20,6 +20,10 @@ INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 # Blank characters trimmed from both ends of integer and date text.
 BLANKS = " \t\n\r"
 
+# Decimal text: sign, digits with an optional fraction (or a bare fraction), optional
+# exponent; or NaN, or a signed infinity, in any case.
+DECIMAL_TEXT = r"^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan)|[+-]?(?i:inf|infinity))$"
+
 # Date text: a four-digit year, then optionally a one- or two-digit month and day, then
 # optionally a space or 'T' followed by anything (a time part, which is ignored).
 DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
@@ -39,12 +43,13 @@ def _col(c: ColumnOrName) -> Column:
 
 def parse_money(c: ColumnOrName) -> Column:
     """Price text such as ``$1,234.50`` to double; every ``$`` and ``,`` is removed first."""
-    return F.regexp_replace(_col(c), "[$,]", "").try_cast("double")
+    return parse_double(F.regexp_replace(_col(c), "[$,]", ""))
 
 
 def parse_double(c: ColumnOrName) -> Column:
-    """Decimal text to double, NULL when it does not parse."""
-    return _col(c).try_cast("double")
+    """Decimal text to double (blanks trimmed), NULL when it is not decimal text."""
+    trimmed = F.trim(_col(c), F.lit(BLANKS))
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
 def parse_int(c: ColumnOrName) -> Column:

@@ -157,7 +157,11 @@ def write_layer(df: DataFrame, out_root: str, name: str) -> DataFrame:
 
 
 def cluster_tables(spark: SparkSession, out_root: str, sources: dict[str, DataFrame]) -> DataFrame:
-    """Write clustered copies next to their sources and check each copy holds the same rows."""
+    """Write clustered copies next to their sources and check each copy holds the same rows.
+
+    Returns one row per source table: its name, the copy's row count and whether the copy
+    holds the same multiset of rows.
+    """
     rows = []
     for name, (copy_name, by) in CLUSTERED.items():
         src = sources[name]
@@ -165,7 +169,7 @@ def cluster_tables(spark: SparkSession, out_root: str, sources: dict[str, DataFr
         part = LAYOUT.get(name, ())
         write_partitioned(clustered(src, by, part), path, part) if part else write_table(clustered(src, by), path)
         copy = read_table(spark, path, src.schema)
-        rows.append((copy_name, copy.count(), same_rows(src, copy)))
+        rows.append((name, copy.count(), same_rows(src, copy)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_rows boolean")
 
 

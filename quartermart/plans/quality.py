@@ -12,6 +12,7 @@ from quartermart.plans.silver import (
     CLEAN_CALENDAR_SQL,
     CLEAN_LISTINGS_SQL,
     SQL_DATE,
+    SQL_DOUBLE,
     TYPED_CALENDAR_SQL,
     typed_calendar,
 )
@@ -113,12 +114,11 @@ UNION ALL SELECT 'silver_calendar', city, quarter_label, count(*) FROM clean_cal
 UNION ALL SELECT 'fact_listing_snapshot', city, quarter_label, count(*) FROM fact_listing_snapshot GROUP BY ALL
 UNION ALL SELECT 'fact_calendar_availability', city, quarter_label, count(*) FROM fact_calendar_availability GROUP BY ALL"""
 
-PRICE_NULL_RATE_SQL = """
+PRICE_NULL_RATE_SQL = f"""
 SELECT count(*) AS total_rows,
-       count(*) FILTER (WHERE TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) IS NULL) AS null_price_rows,
-       100.0 * count(*) FILTER (WHERE TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) IS NULL)
-         / NULLIF(count(*), 0) AS null_price_pct
-FROM listing_snapshots"""
+       count(*) FILTER (WHERE p IS NULL) AS null_price_rows,
+       100.0 * count(*) FILTER (WHERE p IS NULL) / NULLIF(count(*), 0) AS null_price_pct
+FROM (SELECT {SQL_DOUBLE.format(c="regexp_replace(price, '[$,]', '', 'g')")} AS p FROM listing_snapshots) x"""
 
 CALENDAR_PRICE_COVERAGE_SQL = """
 SELECT _source_quarter AS quarter_label, count(*) FILTER (WHERE price IS NOT NULL AND price <> '') AS priced_rows,

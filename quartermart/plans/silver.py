@@ -174,6 +174,11 @@ SQL_DATE = (
     "lpad(COALESCE(NULLIF(regexp_extract(" + _SQL_TRIM + ", '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), ''), '1'), 2, '0') "
     "END AS DATE)"
 )
+SQL_DOUBLE = (
+    "CASE WHEN regexp_matches(" + _SQL_TRIM + ", "
+    "'^([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan)|[+-]?(?i:inf|infinity))$') "
+    "THEN TRY_CAST(" + _SQL_TRIM + " AS DOUBLE) END"
+)
 SQL_FLAG = "CASE WHEN {c} = 't' THEN TRUE WHEN {c} = 'f' THEN FALSE END"
 
 CLEAN_LISTINGS_SQL = f"""
@@ -200,10 +205,10 @@ clean_listings AS (
         {SQL_INT.format(c="accommodates")} AS accommodates,
         {SQL_INT.format(c="bedrooms")} AS bedrooms,
         bathrooms_text,
-        TRY_CAST(regexp_replace(price, '[$,]', '', 'g') AS DOUBLE) AS price,
+        {SQL_DOUBLE.format(c="regexp_replace(price, '[$,]', '', 'g')")} AS price,
         {SQL_INT.format(c="number_of_reviews")} AS number_of_reviews,
         COALESCE({SQL_INT.format(c="number_of_reviews")} > 0, FALSE) AS has_reviews,
-        TRY_CAST(review_scores_rating AS DOUBLE) AS review_scores_rating,
+        {SQL_DOUBLE.format(c="review_scores_rating")} AS review_scores_rating,
         _source_city AS city, _source_quarter AS quarter_label, timezone('UTC', _ingested_at) AS _ingested_at
       FROM listing_snapshots) t) r
   WHERE rn = 1)"""

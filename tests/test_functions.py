@@ -79,3 +79,11 @@ def test_parse_date_needs_a_four_digit_unsigned_year(spark):
     values = ["20245-01-01", "+2025-01-01", "-2025-01-01", "202-01-01", "\t2025-01-01", "2025-01-01T", "2025-1-1 junk", "2025-01-"]
     want = [None, None, None, None, date(2025, 1, 1), date(2025, 1, 1), date(2025, 1, 1), None]
     assert one_col(spark, values, parse_date) == want
+
+
+def test_parse_double_accepts_decimal_text_only(spark):
+    from quartermart.functions import parse_double
+
+    values = ["4.87", " 5 ", "1e3", ".5", "5.", "12.5d", "0x1p3", "1_000", "-", "", "INF", "+nan"]
+    got = one_col(spark, values, parse_double)
+    assert got == [4.87, 5.0, 1000.0, 0.5, 5.0, None, None, None, None, None, float("inf"), None]
