@@ -284,3 +284,29 @@ def write_mart(mart: Mart, out_root: str) -> dict[str, DataFrame]:
     written["dim_listing"] = write_layer(history.dim_listing(fact), out_root, "dim_listing")
     return written
 
+
+
+class StoredMart(Mart):
+    """The tables of a mart written by ``write_mart`` (or ``refresh_mart``), read back by path.
+
+    Questions then scan stored Parquet - with partition pruning on city and label - instead
+    of recomputing silver and gold from the raw snapshots.
+    """
+
+    def __init__(self, spark: SparkSession, out_root: str, manifest: DataFrame | None = None):
+        self.spark, self.out_root = spark, out_root.rstrip("/")
+        self.raw = RawSnapshots(None, None, None, manifest)
+        schemas = declared_schemas()
+        for name in LAYOUT:
+            schema = schemas.get(name) or _SILVER_SCHEMAS.get(name)
+            path = f"{self.out_root}/{name}"
+            self.__dict__[name] = read_table(spark, path, schema) if schema is not None else read_table(spark, path)
+
+    @cached_property
+    def calendar_day_status(self) -> DataFrame:
+        return self.fact_calendar_availability.select(
+            "listing_id", "date_key", "available", "has_valid_availability", "city", "quarter_label"
+        )
+
+
+_SILVER_SCHEMAS = {"silver_listings": silver.SILVER_LISTINGS_SCHEMA, "silver_calendar": silver.SILVER_CALENDAR_SCHEMA}

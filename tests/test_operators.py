@@ -87,3 +87,20 @@ def test_clustered_copy_has_disjoint_sorted_files(spark, tmp_path):
         ranges.sort()
         for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
             assert hi < lo
+
+
+def test_questions_over_a_stored_mart_equal_the_lazy_mart(spark, sf001, tmp_path):
+    from quartermart.plans import questions
+    from quartermart.plans.mart import Mart, RawSnapshots, StoredMart, write_mart
+
+    lazy = Mart(RawSnapshots.from_folder(spark, sf001))
+    out = str(tmp_path / "mart")
+    write_mart(lazy, out)
+    stored = StoredMart(spark, out, lazy.raw.manifest)
+    for q in (
+        lambda m: questions.avg_price_by_neighbourhood(m.fact_listing_snapshot, m.dim_neighbourhood),
+        lambda m: questions.weekend_occupancy(m.calendar_day_status, m.dim_date),
+        lambda m: questions.listing_churn_by_quarter(m.silver_listings),
+    ):
+        a, b = q(lazy), q(stored)
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
