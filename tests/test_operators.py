@@ -104,3 +104,31 @@ def test_questions_over_a_stored_mart_equal_the_lazy_mart(spark, sf001, tmp_path
     ):
         a, b = q(lazy), q(stored)
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
+
+
+def test_neighbourhood_dimension_prefers_the_greatest_group_and_exact_names(spark):
+    from datetime import date
+
+    from quartermart.plans import gold
+
+    # Made-up neighbourhood lists: one name with NULL, 'a' and 'b' groups, one with a trailing blank,
+    # and a city the manifest does not expect.
+    lists = spark.createDataFrame(
+        [("a", "Old Town", "c1"), (None, "Old Town", "c1"), ("b", "Old Town", "c1"), ("a", "Old Town ", "c1"),
+         (None, "Quay", "c1"), ("z", "Old Town", "c9")],
+        "neighbourhood_group string, neighbourhood string, _source_city string",
+    )
+    manifest = spark.createDataFrame([("c1", "2025-Q1", date(2025, 3, 1), ["listings"])], "city string, quarter_label string, scrape_date date, datasets array<string>")
+    got = {(r["neighbourhood_name"], r["city"]): r["neighbourhood_group"] for r in gold.dim_neighbourhood(lists, manifest).collect()}
+    assert got == {("Old Town", "c1"): "b", ("Old Town ", "c1"): "a", ("Quay", "c1"): None}
+
+
+def test_current_listing_comes_from_its_own_latest_snapshot(spark):
+    from quartermart.plans import gold
+
+    rows = [("l1", "h1", "N", "Entire place", 2, 1, "c", q) for q in ("2024-Q3", "2025-Q1")] + [("l2", "h2", "M", None, None, None, "c", "2024-Q3")]
+    silver = spark.createDataFrame(
+        rows, "listing_id string, host_id string, neighbourhood string, room_type string, accommodates int, bedrooms int, city string, quarter_label string"
+    )
+    got = {r["listing_id"]: r["quarter_label"] for r in gold.dim_listing_current(silver).collect()}
+    assert got == {"l1": "2025-Q1", "l2": "2024-Q3"}
