@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermart.plans import gold, history, questions, quality
+from quartermart.plans import gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_mart
 from quartermart.session import job_folder
@@ -55,7 +55,7 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return gold.calendar_date_bounds(mart(spark, root).silver_calendar)
+    return gold.calendar_date_bounds(silver.calendar_dates(raw_inputs.raw(spark, root, raw_inputs.CALENDAR)))
 
 
 def build_dim_listing_current(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,8 @@ class Mart:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.silver_calendar)
+        """Every day between the calendar bounds; the bounds come from the parsed raw dates."""
+        return gold.dim_date(silver.calendar_dates(self.raw.calendar))
 
     @cached_property
     def dim_listing_current(self) -> DataFrame:

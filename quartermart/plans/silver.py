@@ -130,6 +130,14 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
 
 
 
+def calendar_dates(raw: DataFrame) -> DataFrame:
+    """The parsed date of every raw calendar row (NULL when unparseable).
+
+    Silver calendar keeps every parsed date, so its earliest and latest dates are those of
+    this column: a plain min/max, with no deduplication needed.
+    """
+    return raw.select(parse_date(text(raw, "date")).alias("date"))
+
 def calendar_day_status(raw: DataFrame) -> DataFrame:
     """Availability of each silver calendar day, without the other calendar columns.
 

@@ -101,3 +101,10 @@ def test_day_status_equals_the_fact_projection(spark, sf001):
     fact = jobs.build_fact_calendar_availability(spark, sf001).select(*cols)
     status = silver.calendar_day_status(raw).select(*cols)
     assert sorted(map(tuple, fact.collect()), key=repr) == sorted(map(tuple, status.collect()), key=repr)
+
+
+def test_date_bounds_from_raw_dates_equal_silver_bounds(spark, sf001):
+    from quartermart.plans import gold, inputs, silver
+
+    raw = inputs.raw(spark, sf001, inputs.CALENDAR)
+    assert gold.calendar_date_bounds(silver.calendar_dates(raw)).collect() == gold.calendar_date_bounds(silver.clean_calendar(raw)).collect()
