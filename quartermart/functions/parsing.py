@@ -69,7 +69,12 @@ def parse_date(c: ColumnOrName) -> Column:
     first day, and a trailing time part is ignored; anything else is NULL.
     """
     trimmed = F.trim(_col(c), F.lit(BLANKS))
-    return F.when(trimmed.rlike(DATE_TEXT), trimmed.try_cast("date"))
+    # Spark's date cast already enforces DATE_TEXT except that it also takes a signed year
+    # or one of more than four digits; two cheap character tests rule those out.
+    four_digit_year = F.substring(trimmed, 1, 1).between("0", "9") & (
+        (F.length(trimmed) == 4) | (F.substring(trimmed, 5, 1) == "-")
+    )
+    return F.when(four_digit_year, trimmed.try_cast("date"))
 
 
 def parse_flag(c: ColumnOrName, true: str = "t", false: str = "f") -> Column:
