@@ -21,15 +21,27 @@ def nulls_last_struct(cols: Sequence[str], prefix: str = "_") -> Column:
     return F.struct(*fields)
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+def dedupe(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] | None = None,
+    cluster_by: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per distinct key; NULL keys group together.
 
     The kept row is the first by ``order_by`` (default: every non-key column in its
     declared order), ascending with NULLs last, so the result does not depend on input
     order or partitioning. It is a grouped ``min`` over an ordering struct, so Spark
     combines duplicates before the shuffle: a hot key costs one row per map task.
+
+    ``cluster_by``, a subset of the keys, hash-partitions the rows on those columns
+    instead. The result then stays partitioned by them, so later groupings and windows
+    on the same columns need no further shuffle; duplicates are combined after the
+    shuffle, so use it only where no value of ``cluster_by`` is hot.
     """
     keys = list(keys)
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     rest = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else rest
     carried = [c for c in rest if c not in order]

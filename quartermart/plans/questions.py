@@ -219,26 +219,37 @@ def approx_distinct_hosts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def listing_churn_by_quarter(silver_listings: DataFrame) -> DataFrame:
-    """New, retained and vanished listings against each city's preceding snapshot label."""
+    """New, retained and vanished listings against each city's preceding snapshot label.
+
+    One window per listing finds the label at which it was last seen before; everything
+    after that is aggregated per city, label and last-seen label, whose size is bounded
+    by the number of snapshots, not by the listings.
+    """
     present = silver_listings.select("listing_id", *SNAPSHOT).distinct()
-    city_labels = present.select(*SNAPSHOT).distinct()
-    lw = Window.partitionBy("city").orderBy("quarter_label")
-    labels = city_labels.withColumn("previous_quarter_label", F.lag("quarter_label").over(lw))
     kw = Window.partitionBy("listing_id", "city").orderBy("quarter_label")
-    seen = present.withColumn("_last_seen", F.lag("quarter_label").over(kw)).join(labels, list(SNAPSHOT), "inner")
-    per = seen.groupBy(*SNAPSHOT).agg(
-        _n().alias("listings"),
-        F.count_if(F.col("_last_seen") == F.col("previous_quarter_label")).alias("retained_listings"),
+    seen = present.withColumn("_last_seen", F.lag("quarter_label").over(kw))
+    per = seen.groupBy(*SNAPSHOT, "_last_seen").agg(_n().alias("_n"))
+    lw = Window.partitionBy("city").orderBy("quarter_label")
+    snaps = (
+        per.groupBy(*SNAPSHOT)
+        .agg(F.sum("_n").cast("long").alias("listings"))
+        .withColumn("previous_quarter_label", F.lag("quarter_label").over(lw))
+        .withColumn("_prev_n", F.lag("listings").over(lw))
+    )
+    retained = (
+        per.join(snaps.select(*SNAPSHOT, "previous_quarter_label"), list(SNAPSHOT))
+        .where(F.col("_last_seen") == F.col("previous_quarter_label"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.sum("_n").cast("long").alias("_kept"))
     )
-    sizes = per.select(F.col("city"), F.col("quarter_label").alias("previous_quarter_label"), F.col("listings").alias("_prev_n"))
-    out = labels.join(per, list(SNAPSHOT), "inner").join(sizes, ["city", "previous_quarter_label"], "left")
+    out = snaps.join(retained, list(SNAPSHOT), "left").withColumn("_kept", F.coalesce("_kept", F.lit(0)).cast("long"))
     return out.select(
         *SNAPSHOT,
         "previous_quarter_label",
         "listings",
-        (F.col("listings") - F.col("retained_listings")).alias("new_listings"),
-        "retained_listings",
-        (F.coalesce(F.col("_prev_n"), F.lit(0)) - F.col("retained_listings")).alias("vanished_listings"),
+        (F.col("listings") - F.col("_kept")).alias("new_listings"),
+        F.col("_kept").alias("retained_listings"),
+        (F.coalesce(F.col("_prev_n"), F.lit(0)) - F.col("_kept")).alias("vanished_listings"),
     )
 
 

@@ -95,8 +95,13 @@ def typed_listings(raw: DataFrame) -> DataFrame:
 
 
 def clean_listings(raw: DataFrame) -> DataFrame:
-    """Silver listings: one row per (listing_id, city, quarter_label)."""
-    return dedupe(typed_listings(raw), LISTING_KEYS)
+    """Silver listings: one row per (listing_id, city, quarter_label).
+
+    Rows are partitioned by listing and city, which the listing history, the latest
+    listing row, churn and lifespans all group by, so those steps reuse the partitioning.
+    A listing holds one row per snapshot and few copies, so no listing is a hot key.
+    """
+    return dedupe(typed_listings(raw), LISTING_KEYS, cluster_by=("listing_id", "city"))
 
 
 def typed_calendar(raw: DataFrame) -> DataFrame:
