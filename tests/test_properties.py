@@ -108,3 +108,21 @@ def test_date_bounds_from_raw_dates_equal_silver_bounds(spark, sf001):
 
     raw = inputs.raw(spark, sf001, inputs.CALENDAR)
     assert gold.calendar_date_bounds(silver.calendar_dates(raw)).collect() == gold.calendar_date_bounds(silver.clean_calendar(raw)).collect()
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=panel, null_safe=st.booleans())
+def test_repeated_steps_equal_the_whole_history(spark, rows, null_safe):
+    from quartermart.operators.scd2 import scd2_apply
+    from quartermart.plans.incremental import DIM_HOST_SCHEMA
+
+    df = spark.createDataFrame(
+        [(k, "x", q, s, n) for k, q, s, n in rows],
+        "host_id string, city string, quarter_label string, host_is_superhost boolean, host_listings_count int",
+    )
+    keys, tracked = ["host_id", "city"], ["host_is_superhost", "host_listings_count"]
+    dim = spark.createDataFrame([], DIM_HOST_SCHEMA)
+    for label in sorted({r[1] for r in rows}):
+        dim = scd2_apply(dim, df.where(F.col("quarter_label") == label), keys, tracked, label, null_safe=null_safe)
+        dim = spark.createDataFrame(dim.collect(), DIM_HOST_SCHEMA)
+    assert sorted(map(tuple, dim.collect()), key=repr) == brute_force_history(rows, null_safe)
