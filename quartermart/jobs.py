@@ -156,6 +156,10 @@ def occupancy_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     return questions.occupancy_by_room_type(m.calendar_day_status, m.fact_listing_snapshot)
 
 
+def calendar_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    return questions.calendar_price_trend(raw_inputs.raw(spark, root, raw_inputs.CALENDAR))
+
+
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return questions.listing_price_changes(mart(spark, root).silver_listings)
 

@@ -19,7 +19,8 @@ from quartermart.plans.gold import (
     LISTING_STAR_SQL,
     _with,
 )
-from quartermart.plans.silver import CLEAN_CALENDAR_SQL, CLEAN_LISTINGS_SQL
+from quartermart.functions import parse_date, parse_money
+from quartermart.plans.silver import CALENDAR_KEYS, CLEAN_CALENDAR_SQL, CLEAN_LISTINGS_SQL, SQL_DATE, SQL_DOUBLE, text
 
 SNAPSHOT = ("city", "quarter_label")
 
@@ -306,6 +307,31 @@ def occupancy_by_room_type(calendar_fact: DataFrame, fact: DataFrame) -> DataFra
     return _rollup_counts(typed, [*SNAPSHOT, "room_type"])
 
 
+def calendar_price_trend(raw_calendar: DataFrame) -> DataFrame:
+    """Average nightly calendar price per city, snapshot and calendar month.
+
+    Silver calendar drops prices (later snapshots no longer publish them), so this reads
+    the raw rows of the snapshots that still carry one. A listing-day quoted more than
+    once counts once, at its lowest quoted price; rows whose date or price does not parse
+    (or whose price is NaN) are left out. Both steps are hash aggregates combined before
+    their shuffle, so a listing with many copies of a day costs one row per map task.
+    """
+    days = raw_calendar.select(
+        text(raw_calendar, "listing_id").alias("listing_id"),
+        parse_date(text(raw_calendar, "date")).alias("date"),
+        F.col("_source_city").alias("city"),
+        F.col("_source_quarter").alias("quarter_label"),
+        parse_money(text(raw_calendar, "price")).alias("price"),
+    ).where(F.col("date").isNotNull() & F.col("price").isNotNull() & ~F.isnan("price"))
+    per_day = days.groupBy(*CALENDAR_KEYS).agg(F.min("price").alias("price"))
+    return per_day.groupBy(*SNAPSHOT, F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        _n().alias("priced_listing_days"),
+        F.avg("price").alias("avg_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
 def listing_price_changes(silver_listings: DataFrame) -> DataFrame:
     """Listings whose nightly price differs from their previous priced snapshot.
 
@@ -473,6 +499,18 @@ JOIN fact_listing_snapshot f ON c.listing_id = f.listing_id AND c.city = f.city
 WHERE c.has_valid_availability
 GROUP BY c.city, c.quarter_label, f.room_type"""
 
+CALENDAR_PRICE_TREND_SQL = f"""
+SELECT city, quarter_label, year("date") AS year, month("date") AS month, count(*) AS priced_listing_days,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
+FROM (
+  SELECT listing_id, "date", city, quarter_label, min(price) AS price FROM (
+    SELECT listing_id, {SQL_DATE.format(c='"date"')} AS "date", _source_city AS city, _source_quarter AS quarter_label,
+           {SQL_DOUBLE.format(c="regexp_replace(price, '[$,]', '', 'g')")} AS price
+    FROM calendar_snapshots) r
+  WHERE "date" IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+  GROUP BY listing_id, "date", city, quarter_label) d
+GROUP BY city, quarter_label, year("date"), month("date")"""
+
 LISTING_PRICE_CHANGES_SQL = _with(CLEAN_LISTINGS_SQL) + """
 SELECT * FROM (
   SELECT listing_id, city, quarter_label,
