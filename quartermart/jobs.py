@@ -190,6 +190,11 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return questions.approx_price_quantiles(mart(spark, root).fact_listing_snapshot)
 
 
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    m = mart(spark, root)
+    return questions.price_outliers(m.fact_listing_snapshot, m.dim_neighbourhood)
+
+
 def approx_distinct_hosts(spark: SparkSession, root: str) -> DataFrame:
     return questions.approx_distinct_hosts(mart(spark, root).fact_listing_snapshot)
 

@@ -213,6 +213,42 @@ def approx_price_quantiles(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def price_outliers(fact: DataFrame, dim: DataFrame, whisker: float = 1.5, accuracy: int = 10000) -> DataFrame:
+    """Listings priced outside their neighbourhood and room type's interquartile fences.
+
+    Per snapshot, neighbourhood and room type, the first and third quartiles of price
+    come from a mergeable quantile sketch (rank error about n / accuracy), combined
+    map-side, so a crowded neighbourhood never gathers its prices in one task. A priced
+    listing is an outlier when it lies more than ``whisker`` interquartile ranges below
+    the first quartile ("low") or above the third ("high"). The fences hold one row per
+    group, so joining them back is a small-side join that Spark broadcasts when its
+    measured size allows.
+    """
+    group = [*SNAPSHOT, "neighbourhood_name", "room_type"]
+    priced = _with_names(fact.where(F.col("price").isNotNull() & ~F.isnan("price")), dim).select(
+        "listing_id", *group, "price"
+    )
+    quartiles = priced.groupBy(*group).agg(F.percentile_approx("price", [0.25, 0.75], accuracy).alias("_q"))
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    fences = quartiles.select(
+        *group,
+        q1.alias("price_q1"),
+        q3.alias("price_q3"),
+        (q1 - F.lit(whisker) * (q3 - q1)).alias("lower_fence"),
+        (q3 + F.lit(whisker) * (q3 - q1)).alias("upper_fence"),
+    )
+    price = F.col("price")
+    direction = F.when(price < F.col("lower_fence"), "low").when(price > F.col("upper_fence"), "high")
+    return (
+        priced.alias("p")
+        .join(fences.alias("f"), [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in group], "inner")
+        .select("p.listing_id", *[F.col(f"p.{c}").alias(c) for c in group], "p.price", "f.price_q1", "f.price_q3",
+                "f.lower_fence", "f.upper_fence")
+        .withColumn("direction", direction)
+        .where(F.col("direction").isNotNull())
+    )
+
+
 def approx_distinct_hosts(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact listings and an approximate distinct host count (HyperLogLog++) per snapshot."""
     agg = fact.groupBy(*SNAPSHOT).agg(_n().alias("listings"), F.approx_count_distinct("host_id", rsd).alias("_h"))
