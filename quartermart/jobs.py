@@ -108,6 +108,10 @@ def superhost_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.superhost_status_changes(mart(spark, root).dim_host)
 
 
+def host_portfolio_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.host_portfolio_changes(mart(spark, root).dim_host)
+
+
 def host_status_as_of(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
     return history.host_status_as_of(m.fact_listing_snapshot, m.dim_host)

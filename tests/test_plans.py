@@ -19,7 +19,7 @@ BATCH_JOBS = [
     "weekend_occupancy", "monthly_occupancy", "forward_occupancy", "room_type_mix_by_city", "room_type_mix_by_neighbourhood",
     "top_neighbourhoods_by_listing_count", "city_comparison_summary", "host_concentration", "approx_price_quantiles",
     "approx_distinct_hosts", "listing_churn_by_quarter", "listing_lifespans", "unmatched_neighbourhoods",
-    "orphan_calendar_listings", "occupancy_by_room_type", "listing_price_changes", "calendar_price_trend", "price_outliers", "dedupe_report", "snapshot_counts", "price_null_rate", "calendar_price_coverage",
+    "orphan_calendar_listings", "occupancy_by_room_type", "listing_price_changes", "calendar_price_trend", "price_outliers", "host_portfolio_changes", "dedupe_report", "snapshot_counts", "price_null_rate", "calendar_price_coverage",
     "calendar_flag_counts", "room_type_mapping_report", "column_null_profile", "duplicate_conflicts",
     "expected_manifest", "reconcile_files", "unexpected_files",
 ]
