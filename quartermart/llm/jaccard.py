@@ -2,7 +2,8 @@
 
 Two documents link when their sets of 4-word shingles have a Jaccard similarity of at least 0.85.
 Such sets differ in few shingles, so they share one among the first of each set in a common order,
-rarest first. A sketch of shingle counts gives that order. Rare shingles are indexed one by one. A
+rarest first. Two sketches give that order: one bit for each of a third of all shingles tells most
+of those that occur only once, which need no index at all, and counts tell frequent ones. Rare shingles are indexed one by one. A
 prefix that runs into frequent ones is extended, and those are indexed in pairs within small classes:
 documents made of common passages share many frequent shingles but seldom the same pairs.
 
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from quartermart.llm.components import components
 from quartermart.llm.store import stored
+from quartermart.llm.substring import may_repeat, sketch_repeats
 from quartermart.llm.text import FOLDED, U64, find_words, hash_ranges, lists, mix, pieces, window_hashes, within
 
 #: Counters of the shingle sketch, and those in one section, the unit in which sketches are added up.
@@ -31,6 +33,11 @@ COUNTERS = 1 << 20
 SECTION = 1 << 14
 
 
+def tracked(found: np.ndarray) -> np.ndarray:
+    """The third of all shingles whose repeats are sketched."""
+    return (found >> U64(40)) % U64(3) == 0
+
+
 def shingles(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Document and hash of every shingle; a document of fewer than ``size`` words is one shingle."""
     words = find_words(data, rows)
@@ -108,24 +115,32 @@ def pair_signatures(frequent: np.ndarray, needed: int, bands: set[int]) -> list[
     return out
 
 
-def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85) -> DataFrame:
+def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 85, cells: int = 1 << 28) -> DataFrame:
     """Per document its number of distinct shingles ``n_shingles`` and ``component``.
 
     ``component`` is the smallest key reachable over links, the document itself included. Words are
     compared without A-Z case. Null and empty texts have an empty set and link with nothing. Rows
-    with a null key are left out; rows that repeat a key give one row each and link as their texts do.
+    with a null key are left out; rows that repeat a key give one row each and link as any of their
+    texts do. ``cells`` bits (a power of two) tell shingles that occur once; tasks hold cells / 8 bytes.
     """
     named = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text")).where("id is not null")
     id_field = T.StructField("id", named.schema["id"].dataType)
     counts = count_sketch(named, size)
     usual = counts.mean()
     frequent = int(usual + 6 * usual**0.5 + 16)
-    sketch = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, (1 << 31) - 1).astype(np.int32))
+
+    def followed(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        found = shingles(data, rows, size)[1]
+        return found[tracked(found)]
+
+    repeated = sketch_repeats(named, "text", followed, cells, levels=1)[0]
+    sketch = docs.sparkSession.sparkContext.broadcast((np.minimum(counts, (1 << 31) - 1).astype(np.int32), repeated))
 
     def index(batches):
         for batch, data, rows in pieces(batches):
             of, found = distinct(*shingles(data, rows, size))
-            count = sketch.value[(found & U64(COUNTERS - 1)).astype(np.int64)].astype(np.int64)
+            count = sketch.value[0][(found & U64(COUNTERS - 1)).astype(np.int64)].astype(np.int64)
+            count[tracked(found) & ~may_repeat(sketch.value[1], 0, found)] = 0  # surely in no other text
             order = np.lexsort(((count.astype(U64) << U64(32)) | (found >> U64(32)), of))
             of, found, count = of[order], found[order], count[order]
             edges = np.searchsorted(of, np.arange(batch.num_rows + 1))
@@ -135,6 +150,7 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             apart = n - -(-n * percent // 100)  # shingles that a similar set may lack
             rare = np.bincount(of[count <= frequent], minlength=len(n))
             single = np.arange(len(of)) - edges[of] < np.minimum(apart + 1, rare)[of]
+            single &= count > 0
             first = np.concatenate([[0], np.cumsum(single)])[edges]
             signatures, edge = found[single], first
             extended = np.flatnonzero((rare < apart + 1) & (n > 1))
@@ -173,7 +189,7 @@ def _sets(named: DataFrame, size: int, id_field: T.StructField) -> DataFrame:
             edges = np.searchsorted(of[order], np.arange(batch.num_rows + 1))
             yield pa.record_batch([batch.column(0), lists(found[order].view(np.int64), edges, pa.int64())], ["id", "shingles"])
 
-    return named.mapInArrow(collect, T.StructType([id_field, T.StructField("shingles", T.ArrayType(T.LongType()))])).dropDuplicates(["id"])
+    return named.mapInArrow(collect, T.StructType([id_field, T.StructField("shingles", T.ArrayType(T.LongType()))]))
 
 
 def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -11,7 +11,7 @@ sketch's size only decides how many unique windows are grouped in vain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,12 +52,18 @@ def anchored(hashes: np.ndarray, row: np.ndarray, size: int, run: int) -> tuple[
     return inside, least, runs[runs == sliding(np.maximum, padded, width)]
 
 
-def sketch_repeats(docs: DataFrame, text: str, size: int, run: int, cells: int) -> list[np.ndarray]:
-    """Two rows of ``cells`` bits, each set where anchors may have occurred at least twice."""
+def may_repeat(bits: np.ndarray, level: int, keys: np.ndarray) -> np.ndarray:
+    """Whether a row of the sketch has each key's bit set."""
+    cell = (keys >> U64(32 * level)) & U64(8 * len(bits) - 1)
+    return ((bits[cell >> U64(3)] >> (U64(7) - (cell & U64(7))).astype(np.uint8)) & 1).astype(bool)
 
-    def sections(anchors: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        keys = np.concatenate(anchors)
-        for level in range(2):
+
+def sketch_repeats(docs: DataFrame, text: str, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], cells: int, levels: int = 2) -> list[np.ndarray]:
+    """Rows of ``cells`` bits, each set where keys of the texts may have occurred at least twice."""
+
+    def sections(found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        keys = np.concatenate(found)
+        for level in range(levels):
             own, n = np.unique((keys >> U64(32 * level)) & U64(cells - 1), return_counts=True)
             code = (own.astype(np.uint32) % np.uint32(SECTION)) << np.uint32(1) | (n > 1)
             edges = np.searchsorted(own, np.arange(0, cells + 1, SECTION, dtype=U64))
@@ -69,8 +75,7 @@ def sketch_repeats(docs: DataFrame, text: str, size: int, run: int, cells: int)
     def count(batches):
         held, n = [], 0
         for _, data, rows in pieces(batches, text):
-            words = find_words(data, rows)
-            found = anchored(hash_ranges(data, words.starts, words.ends), words.row, size, run)[2]
+            found = keys_of(data, rows)
             held.append(found)
             n += len(found)
             if n > HELD:
@@ -95,11 +100,11 @@ def sketch_repeats(docs: DataFrame, text: str, size: int, run: int, cells: int)
 
     partial = docs.select(text).mapInArrow(count, "section int, cells binary")
     merged = partial.repartition("section").sortWithinPartitions("section").mapInArrow(add, "section int, bits binary")
-    rows = np.zeros((2, cells // 8), np.uint8)
+    rows = np.zeros((levels, cells // 8), np.uint8)
     flat = rows.reshape(-1, SECTION // 8)
-    for r in merged.toLocalIterator():  # 2 * cells / 8 bytes in all
+    for r in merged.toLocalIterator():  # levels * cells / 8 bytes in all
         flat[r["section"]] = np.frombuffer(r["bits"], np.uint8)
-    return [rows[0], rows[1]]
+    return list(rows)
 
 
 def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 20, run: int = 10, cells: int = 1 << 27) -> DataFrame:
@@ -113,7 +118,12 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     docs = docs.drop("n_words", "n_removed")
     id_type = docs.schema[key].dataType
-    sketch = docs.sparkSession.sparkContext.broadcast(sketch_repeats(docs, text, size, run, cells))
+
+    def anchors(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        words = find_words(data, rows)
+        return anchored(hash_ranges(data, words.starts, words.ends), words.row, size, run)[2]
+
+    sketch = docs.sparkSession.sparkContext.broadcast(sketch_repeats(docs, text, anchors, cells))
 
     def suspects(data: np.ndarray, rows: np.ndarray):
         """Words, their documents, and start and hash of each window that may be repeated."""
@@ -121,8 +131,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
         row, hashes = words.row, hash_ranges(data, words.starts, words.ends)
         inside, anchor, _ = anchored(hashes, row, size, run)
         for level, bits in enumerate(sketch.value):
-            cell = (anchor >> U64(32 * level)) & U64(cells - 1)
-            inside = inside & ((bits[cell >> U64(3)] >> (U64(7) - (cell & U64(7))).astype(np.uint8)) & 1).astype(bool)
+            inside = inside & may_repeat(bits, level, anchor)
         at = np.flatnonzero(inside)
         return words, row, at, window_hashes(hashes, size)[at]
 
