@@ -2,8 +2,8 @@
 
 Two documents link when their sets of 4-word shingles have a Jaccard similarity of at least 0.85.
 Such sets differ in few shingles, so they share one among the first of each set in a common order,
-rarest first. Two sketches give that order: one bit for each of a third of all shingles tells most
-of those that occur only once, which need no index at all, and counts tell frequent ones. Rare shingles are indexed one by one. A
+rarest first. Two sketches give that order: bits tell most shingles that occur only once, which need
+no index at all and bound how much of a set any other can share, and counts tell frequent ones. Rare shingles are indexed one by one. A
 prefix that runs into frequent ones is extended, and those are indexed in pairs within small classes:
 documents made of common passages share many frequent shingles but seldom the same pairs.
 
@@ -33,11 +33,6 @@ COUNTERS = 1 << 20
 SECTION = 1 << 14
 
 
-def tracked(found: np.ndarray) -> np.ndarray:
-    """The third of all shingles whose repeats are sketched."""
-    return (found >> U64(40)) % U64(3) == 0
-
-
 def shingles(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Document and hash of every shingle; a document of fewer than ``size`` words is one shingle."""
     words = find_words(data, rows)
@@ -89,8 +84,8 @@ def count_sketch(docs: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def pair_signatures(frequent: np.ndarray, needed: int, bands: set[int]) -> list[np.ndarray]:
-    """Pairs of frequent shingles to index, for each size band.
+def pair_signatures(frequent: np.ndarray, needed: int, bands: set[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of frequent shingles to index, for each size band, and how much was reached before each.
 
     Within a band, hashes deal shingles into classes. Removing shingles from a class of c leaves a
     pair unless c-1 are gone, so the prefix grows until its classes' sizes less one add up to ``needed``.
@@ -103,14 +98,14 @@ def pair_signatures(frequent: np.ndarray, needed: int, bands: set[int]) -> list[
         starts = np.concatenate([[True], own[order][1:] != own[order][:-1]])
         first = np.zeros(len(own), bool)
         first[order[starts]] = True  # the first of each class adds nothing
-        length = int(np.searchsorted(np.cumsum(~first), needed)) + 1
-        members, kind = frequent[:length], own[:length]
-        order = np.argsort(kind, kind="stable")
-        members, kind = members[order], kind[order]
+        reached = np.cumsum(~first)
+        length = int(np.searchsorted(reached, needed)) + 1
+        order = np.argsort(own[:length], kind="stable")
+        members, kind, reached = frequent[order], own[order], (reached - ~first)[order]
         step = 1
         while step < len(kind) and (same := kind[step:] == kind[:-step]).any():
             a, b = members[:-step][same], members[step:][same]
-            out.append(mix(np.minimum(a, b) + mix(np.maximum(a, b) + U64(band))))
+            out.append((mix(np.minimum(a, b) + mix(np.maximum(a, b) + U64(band))), np.maximum(reached[:-step][same], reached[step:][same])))
             step += 1
     return out
 
@@ -128,19 +123,14 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     counts = count_sketch(named, size)
     usual = counts.mean()
     frequent = int(usual + 6 * usual**0.5 + 16)
-
-    def followed(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        found = shingles(data, rows, size)[1]
-        return found[tracked(found)]
-
-    repeated = sketch_repeats(named, "text", followed, cells, levels=1)[0]
+    repeated = sketch_repeats(named, "text", lambda data, rows: shingles(data, rows, size)[1], cells, levels=1)[0]
     sketch = docs.sparkSession.sparkContext.broadcast((np.minimum(counts, (1 << 31) - 1).astype(np.int32), repeated))
 
     def index(batches):
         for batch, data, rows in pieces(batches):
             of, found = distinct(*shingles(data, rows, size))
             count = sketch.value[0][(found & U64(COUNTERS - 1)).astype(np.int64)].astype(np.int64)
-            count[tracked(found) & ~may_repeat(sketch.value[1], 0, found)] = 0  # surely in no other text
+            count[~may_repeat(sketch.value[1], 0, found)] = 0  # surely in no other text
             order = np.lexsort(((count.astype(U64) << U64(32)) | (found >> U64(32)), of))
             of, found, count = of[order], found[order], count[order]
             edges = np.searchsorted(of, np.arange(batch.num_rows + 1))
@@ -149,27 +139,37 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
             central = np.diff(np.concatenate([[0], np.cumsum(np.minimum(count, 1 << 20))])[edges]) / np.maximum(n, 1)
             apart = n - -(-n * percent // 100)  # shingles that a similar set may lack
             rare = np.bincount(of[count <= frequent], minlength=len(n))
-            single = np.arange(len(of)) - edges[of] < np.minimum(apart + 1, rare)[of]
+            place = np.arange(len(of)) - edges[of]
+            single = place < np.minimum(apart + 1, rare)[of]
             single &= count > 0
+            most = np.bincount(of[count > 0], minlength=len(n))  # what any other set can share
+            hopeless = 100 * most < percent * n
+            single &= ~hopeless[of]
             first = np.concatenate([[0], np.cumsum(single)])[edges]
-            signatures, edge = found[single], first
-            extended = np.flatnonzero((rare < apart + 1) & (n > 1))
+            signatures, places, edge = found[single], place[single], first
+            extended = np.flatnonzero((rare < apart + 1) & (n > 1) & ~hopeless)
             if len(extended):
-                split = np.split(signatures, first[1:-1])
+                split, places = np.split(signatures, first[1:-1]), np.split(places, first[1:-1])
                 for i in extended:
                     least = -(-int(n[i]) * percent // 100)
                     bands = {least.bit_length() - 1, int(n[i]).bit_length() - 1}
-                    split[i] = np.concatenate([split[i], *pair_signatures(found[edges[i] + rare[i] : edges[i + 1]], int(apart[i] + 1 - rare[i]), bands)])
-                signatures, edge = np.concatenate(split), np.concatenate([[0], np.cumsum([len(x) for x in split])])
-            yield pa.record_batch([batch.column(0), pa.array(n), *map(pa.array, marks), pa.array(-central), lists(signatures.view(np.int64), edge, pa.int64())], ["id", "n", "mark1", "mark2", "order", "signatures"])
-
-    longs = [T.StructField(c, T.LongType()) for c in ("n", "mark1", "mark2")]
-    indexed = stored(named.mapInArrow(index, T.StructType([id_field, *longs, T.StructField("order", T.DoubleType()), T.StructField("signatures", T.ArrayType(T.LongType()))])), "signatures")
+                    paired = pair_signatures(found[edges[i] + rare[i] : edges[i + 1]], int(apart[i] + 1 - rare[i]), bands)
+                    split[i] = np.concatenate([split[i], *(x for x, _ in paired)])
+                    places[i] = np.concatenate([places[i], *(rare[i] + x for _, x in paired)])
+                signatures, places, edge = np.concatenate(split), np.concatenate(places), np.concatenate([[0], np.cumsum([len(x) for x in split])])
+            yield pa.record_batch(
+                [batch.column(0), pa.array(n), *map(pa.array, marks), pa.array(most), pa.array(-central), lists(signatures.view(np.int64), edge, pa.int64()), lists(places, edge, pa.int64())],
+                ["id", "n", "mark1", "mark2", "most", "order", "signatures", "places"],
+            )
+
+    longs = [T.StructField(c, T.LongType()) for c in ("n", "mark1", "mark2", "most")]
+    arrays = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("signatures", "places")]
+    indexed = stored(named.mapInArrow(index, T.StructType([id_field, *longs, T.StructField("order", T.DoubleType()), *arrays])), "signatures")
 
     marks = ["n", "mark1", "mark2"]
-    entries = indexed.where("n > 0").groupBy(*marks).agg(F.min("id").alias("id"), F.min("order").alias("order"), F.min_by("signatures", "id").alias("signatures"))
+    entries = indexed.where("n > 0").groupBy(*marks).agg(F.min("id").alias("id"), F.min("order").alias("order"), F.min("most").alias("most"), F.min_by(F.arrays_zip("signatures", "places"), "id").alias("signatures"))
     bucket = W.partitionBy("signature")
-    postings = entries.select("id", "n", "order", F.explode("signatures").alias("signature"))
+    postings = entries.select("id", "n", "most", "order", F.explode("signatures").alias("s")).select("id", "n", "most", "order", F.col("s.signatures").alias("signature"), F.col("s.places").alias("at"))
     shared = stored(postings.withColumn("members", F.count("*").over(bucket)).where("members > 1").drop("members"), "buckets")
 
     met = shared.select("id").distinct()
@@ -195,6 +195,7 @@ def _sets(named: DataFrame, size: int, id_field: T.StructField) -> DataFrame:
 def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components over all links between members of a common bucket.
 
+    Pairs are compared only where sizes and places leave room for enough common shingles.
     Each round compares a bucket's first members (one, then 16 times as many each round) with all
     later ones in other components, then drops them: whatever links they have are known.
     """
@@ -202,10 +203,13 @@ def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     members = members.withColumn("component", F.col("id"))
     while True:
         ranked = members.withColumn("place", F.row_number().over(W.partitionBy("signature").orderBy("order", "id")))
-        first = ranked.where(F.col("place") <= leaders).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"), F.col("component").alias("component_a"))
-        met = ranked.join(first, "signature").where((F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a")))
-        fits = 100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")
-        pairs = met.where(fits).select("a", F.col("id").alias("b")).distinct()
+        first = ranked.where(F.col("place") <= leaders).select("signature", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("most").alias("most_a"), F.col("at").alias("at_a"), F.col("place").alias("place_a"), F.col("component").alias("component_a"))
+        # of the entries that similar sets share, at least one stands so early in both that enough shingles can follow
+        common = F.least("most", "most_a", F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
+        fits = (100 + percent) * common >= percent * (F.col("n") + F.col("n_a"))
+        first = first.withColumnRenamed("signature", "signature_a")
+        met = ranked.join(first, (F.col("signature") == F.col("signature_a")) & (F.col("place") > F.col("place_a")) & (F.col("component") != F.col("component_a")) & fits)
+        pairs = met.select("a", F.col("id").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         common = F.size(F.array_intersect("left", "right"))
         linked = both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
