@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables.
 
 The folder holds ``listing_snapshots``, ``calendar_snapshots``, ``neighbourhood_lists``,
-``snapshot_manifest`` and ``landed_files`` as Parquet. Every job returns a lazy
-DataFrame over the whole input; jobs that must write (the file gate, history steps,
-clustered copies) write under the session's shared checkpoint folder.
+``snapshot_manifest`` and ``landed_files`` as Parquet. Questions return a
+lazy DataFrame over the whole input; jobs that build tables (and the file gate, history steps
+and clustered copies) write them under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quartermart.plans import gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
-from quartermart.plans.mart import Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_mart
+from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
 from quartermart.session import job_folder
 from quartermart.sources import landing
 
@@ -23,56 +23,61 @@ def mart(spark: SparkSession, root: str) -> Mart:
     return Mart(RawSnapshots.from_folder(spark, root))
 
 
+def build(spark: SparkSession, root: str, table: str, out_root: str | None = None) -> DataFrame:
+    """Build one table of the mart, replace its stored copy, and return that read back."""
+    return write_layer(getattr(mart(spark, root), table), out_root or job_folder(spark, "mart"), table)
+
+
 def now_utc() -> datetime:
     """The current instant, timezone-aware in UTC, so it means the same in any session time zone."""
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
 # Silver
-def clean_listings(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).silver_listings
+def clean_listings(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "silver_listings", out_root)
 
 
-def clean_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).silver_calendar
+def clean_calendar(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "silver_calendar", out_root)
 
 
 # Gold
-def build_dim_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_neighbourhood
+def build_dim_neighbourhood(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_neighbourhood", out_root)
 
 
-def build_fact_listing_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).fact_listing_snapshot
+def build_fact_listing_snapshot(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "fact_listing_snapshot", out_root)
 
 
-def build_fact_calendar_availability(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).fact_calendar_availability
+def build_fact_calendar_availability(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "fact_calendar_availability", out_root)
 
 
-def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_date
+def build_dim_date(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_date", out_root)
 
 
 def calendar_date_bounds(spark: SparkSession, root: str) -> DataFrame:
     return gold.calendar_date_bounds(silver.calendar_dates(raw_inputs.raw(spark, root, raw_inputs.CALENDAR)))
 
 
-def build_dim_listing_current(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_listing_current
+def build_dim_listing_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_listing_current", out_root)
 
 
-def build_dim_host_current(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_host_current
+def build_dim_host_current(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_host_current", out_root)
 
 
 # History
-def build_dim_host_history(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_host
+def build_dim_host_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_host", out_root)
 
 
-def build_dim_listing_history(spark: SparkSession, root: str) -> DataFrame:
-    return mart(spark, root).dim_listing
+def build_dim_listing_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    return build(spark, root, "dim_listing", out_root)
 
 
 def dim_host_history_null_safe(spark: SparkSession, root: str) -> DataFrame:
@@ -141,18 +146,16 @@ def occupancy_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekend_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    m = mart(spark, root)
-    return questions.weekend_occupancy(m.calendar_day_status, m.dim_date)
+    return questions.weekend_occupancy(mart(spark, root).calendar_day_status)
 
 
 def monthly_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    m = mart(spark, root)
-    return questions.monthly_occupancy(m.calendar_day_status, m.dim_date)
+    return questions.monthly_occupancy(mart(spark, root).calendar_day_status)
 
 
 def forward_occupancy(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
-    return questions.forward_occupancy(m.calendar_day_status, m.dim_date, m.raw.manifest)
+    return questions.forward_occupancy(m.calendar_day_status, m.raw.manifest)
 
 
 def occupancy_by_room_type(spark: SparkSession, root: str) -> DataFrame:
@@ -291,20 +294,11 @@ def validate_snapshot_files(spark: SparkSession, root: str, run_ts: datetime | N
 
 
 # Stored mart
-def serving_view_schemas(spark: SparkSession, root: str) -> DataFrame:
+def serving_view_schemas(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the mart, register its serving views over the stored tables, and report their columns."""
     m = mart(spark, root)
-    register_views(
-        {
-            "fact_listing_snapshot": m.fact_listing_snapshot,
-            "fact_calendar_availability": m.fact_calendar_availability,
-            "dim_host": m.dim_host,
-            "dim_listing": m.dim_listing,
-            "dim_neighbourhood": m.dim_neighbourhood,
-            "dim_date": m.dim_date,
-        }
-    )
-    from quartermart.plans.mart import BASE_VIEWS
-
+    written = write_mart(m, out_root or job_folder(spark, "mart"))
+    register_views(written, m.raw.manifest)
     return view_schemas(spark, BASE_VIEWS)
 
 

@@ -168,7 +168,7 @@ def cluster_tables(spark: SparkSession, out_root: str, sources: dict[str, DataFr
         src = sources[name]
         path = f"{out_root}/{copy_name}"
         part = LAYOUT.get(name, ())
-        write_partitioned(clustered(src, by, part), path, part) if part else write_table(clustered(src, by), path)
+        write_partitioned(clustered(src, by, part), path, part, rebalance=False) if part else write_table(clustered(src, by), path)
         copy = read_table(spark, path, src.schema)
         rows.append((name, copy.count(), same_rows(src, copy)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_rows boolean")
@@ -225,13 +225,16 @@ def declared_schemas() -> dict[str, T.StructType]:
     }
 
 
-def register_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Register the six typed base views and the question views stacked on them."""
+def register_views(tables: dict[str, DataFrame], manifest: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Register the six typed base views and the question views stacked on them.
+
+    With ``manifest``, the view that needs the scrape dates is registered as well.
+    """
     spark = next(iter(tables.values())).sparkSession
     schemas = declared_schemas()
     views = {v: typed_view(tables[t], v, schemas[t]) for v, t in BASE_VIEWS.items()}
     fact, cal = spark.table("vw_fact_listing_snapshot"), spark.table("vw_fact_calendar_availability")
-    host, nb, dates = spark.table("vw_dim_host"), spark.table("vw_dim_neighbourhood"), spark.table("vw_dim_date")
+    host, listing, nb = spark.table("vw_dim_host"), spark.table("vw_dim_listing"), spark.table("vw_dim_neighbourhood")
     by_nb = questions.avg_price_by_neighbourhood(fact, nb)
     stacked = {
         "vw_avg_price_by_neighbourhood": by_nb,
@@ -242,12 +245,19 @@ def register_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "vw_city_comparison_summary": questions.city_comparison_summary(fact),
         "vw_room_type_mix_by_neighbourhood": questions.room_type_mix_by_neighbourhood(fact, nb),
         "vw_occupancy_by_neighbourhood": questions.occupancy_by_neighbourhood(cal, fact, nb),
-        "vw_weekend_occupancy": questions.weekend_occupancy(cal, dates),
-        "vw_monthly_occupancy": questions.monthly_occupancy(cal, dates),
+        "vw_weekend_occupancy": questions.weekend_occupancy(cal),
+        "vw_monthly_occupancy": questions.monthly_occupancy(cal),
         "vw_price_change_by_neighbourhood": questions.price_change_by_neighbourhood(by_nb),
+        "vw_host_concentration": questions.host_concentration(fact),
+        "vw_approx_price_quantiles": questions.approx_price_quantiles(fact),
+        "vw_approx_distinct_hosts": questions.approx_distinct_hosts(fact),
+        "vw_host_status_as_of": history.host_status_as_of(fact, host),
+        "vw_listing_room_type_changes": history.listing_room_type_changes(listing),
         "vw_lost_superhost": history.lost_superhost(host),
         "vw_gained_superhost": history.gained_superhost(host),
     }
+    if manifest is not None:
+        stacked["vw_forward_occupancy"] = questions.forward_occupancy(cal, manifest)
     for name, df in stacked.items():
         df.createOrReplaceTempView(name)
     return {**views, **stacked}

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,10 +33,7 @@ def _norm(path: str) -> str:
 
 def input_paths(df: DataFrame) -> list[str]:
     """Files the plan reads (empty for plans without file scans)."""
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+    return list(df.inputFiles())
 
 
 def guard_destination(df: DataFrame, path: str) -> None:
@@ -63,9 +61,15 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace a whole partitioned table (static overwrite: stale partitions go too)."""
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], rebalance: bool = True) -> None:
+    """Replace a whole partitioned table (static overwrite: stale partitions go too).
+
+    Rows are first gathered by partition in tasks of even size, so that not every task writes
+    a file into every partition; pass ``rebalance=False`` to keep the rows' own layout.
+    """
     guard_destination(df, path)
+    if rebalance:
+        df = df.hint("rebalance", *map(F.col, by))
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by).parquet(path)
 
 
@@ -109,7 +113,9 @@ class GenerationalTable:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def head(self):

@@ -24,10 +24,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quartermart.operators.scd2 import scd2_history
 from quartermart.plans import history, silver
+from quartermart.sources.tables import read_table
 
 SNAPSHOT_COLS = ("_source_city", "_source_quarter")
 
@@ -44,8 +46,8 @@ def _log_batch(batch: DataFrame, batch_id: int, log_path: str) -> list[tuple[str
     return [(r[0], r[1]) for r in batch.select(*SNAPSHOT_COLS).distinct().collect()]
 
 
-def _touched_rows(spark: SparkSession, log_path: str, touched: list[tuple[str, str]]) -> DataFrame:
-    log = spark.read.parquet(log_path).drop("_batch")
+def _touched_rows(batch: DataFrame, log_path: str, touched: list[tuple[str, str]]) -> DataFrame:
+    log = batch.sparkSession.read.schema(batch.schema).parquet(log_path)
     cond = F.lit(False)
     for city, label in touched:
         cond = cond | ((F.col("_source_city") == city) & (F.col("_source_quarter") == label))
@@ -75,7 +77,7 @@ def listing_ingest_handler(spark: SparkSession, log_path: str, silver_path: str)
         touched = _log_batch(batch, batch_id, log_path)
         if not touched:
             return
-        cleaned = silver.clean_listings(_touched_rows(spark, log_path, touched))
+        cleaned = silver.clean_listings(_touched_rows(batch, log_path, touched))
         _overwrite_partitions(cleaned, silver_path, ("city", "quarter_label"))
 
     return handle
@@ -150,7 +152,7 @@ def host_history_handler(spark: SparkSession, log_path: str, dim_path: str) -> C
         cities = sorted({c for c, _ in touched})
         if not cities:
             return
-        rows = spark.read.parquet(log_path).drop("_batch").where(F.col("_source_city").isin(*cities))
+        rows = spark.read.schema(batch.schema).parquet(log_path).where(F.col("_source_city").isin(*cities))
         fact = silver.clean_listings(rows)
         dim = scd2_history(history.host_snapshots(fact), history.HOST_KEYS, history.HOST_TRACKED, history.LABEL)
         out = dim.select(*history.DIM_HOST_COLUMNS).withColumn("_city", F.col("city"))
@@ -159,6 +161,6 @@ def host_history_handler(spark: SparkSession, log_path: str, dim_path: str) -> C
     return handle
 
 
-def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read a table maintained by these jobs, in its declared column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table maintained by these jobs, with its declared columns and types."""
+    return read_table(spark, path, schema)

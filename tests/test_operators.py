@@ -70,7 +70,7 @@ def test_clustered_copy_has_disjoint_sorted_files(spark, tmp_path):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).cast("string").alias("k"), (F.col("id") % 3).alias("p"))
     df = df.union(spark.createDataFrame([(None, 1)], df.schema))
     out = str(tmp_path / "c")
-    clustered(df, "k", ["p"], 4).write.partitionBy("p").parquet(out)
+    clustered(df, "k", ["p"]).write.partitionBy("p").parquet(out)
     copy = spark.read.parquet(out).select("k", "p")
     assert same_rows(df, copy)
     for part in os.listdir(out):
@@ -99,7 +99,7 @@ def test_questions_over_a_stored_mart_equal_the_lazy_mart(spark, sf001, tmp_path
     stored = StoredMart(spark, out, lazy.raw.manifest)
     for q in (
         lambda m: questions.avg_price_by_neighbourhood(m.fact_listing_snapshot, m.dim_neighbourhood),
-        lambda m: questions.weekend_occupancy(m.calendar_day_status, m.dim_date),
+        lambda m: questions.weekend_occupancy(m.calendar_day_status),
         lambda m: questions.listing_churn_by_quarter(m.silver_listings),
     ):
         a, b = q(lazy), q(stored)
