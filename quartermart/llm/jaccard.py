@@ -196,7 +196,7 @@ def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components over all links between members of a common bucket.
 
     Pairs are compared only where sizes and places leave room for enough common shingles.
-    Each round compares a bucket's first members (one, then 16 times as many each round) with all
+    Each round compares a bucket's first members (one, then 64 times as many each round) with all
     later ones in other components, then drops them: whatever links they have are known.
     """
     links, groups, leaders = None, None, 1
@@ -220,4 +220,4 @@ def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         members = stored(rest.withColumns({"low": F.min("component").over(kinds), "high": F.max("component").over(kinds)}).where("low != high").drop("low", "high"), "buckets")
         if not members.limit(1).count():
             return groups
-        leaders *= 16
+        leaders *= 64

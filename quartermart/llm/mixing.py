@@ -81,13 +81,13 @@ class Mixture:
         buckets = max(1, math.isqrt(docs.count()))
         size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
         sized = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), F.col(text).alias("text"), size.alias("size")).withColumns(
-            {"source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "bucket": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets))}
+            {"source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "bucket": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)), "version": F.xxhash64("text")}
         )
         totals = stored(sized.groupBy("source_key", "source", "bucket").agg(F.sum("size").alias("words")), "mix-sizes")
         sources = stored(source_targets(totals.groupBy("source_key", "source").agg(F.sum("words").alias("source_size")), weights, share, limit), "mix-sources")
         begin = F.coalesce(F.sum("words").over(W.partitionBy("source_key").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
         offsets = totals.withColumn("begin", begin).join(sources.drop("source"), "source_key").drop("source", "words")
-        own = W.partitionBy("source_key", "bucket").orderBy("doc_id", "size", F.xxhash64("text"))
+        own = W.partitionBy("source_key", "bucket").orderBy("doc_id", "size", "version")
         start = F.col("begin") + F.sum("size").over(own.rowsBetween(W.unboundedPreceding, W.currentRow)) - F.col("size")
         self.placed = sized.join(offsets, ["source_key", "bucket"]).withColumns({"start": start, "copy": F.row_number().over(own)}).drop("begin")
         self.slots = self._slots(sources, shard_blocks, seed)
