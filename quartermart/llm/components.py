@@ -11,11 +11,12 @@ from quartermart.llm.store import stored
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (the smallest id connected to it) for every id in ``links`` (``a``, ``b``).
 
-    In each round an id takes the smallest component among its neighbours, then that component's own
-    component, so long chains shrink by half or more. Each round is a written table.
+    ``links`` is read in every round, so pass a written table. In each round an id takes the smallest
+    component among its neighbours, then that component's own component, so long chains shrink by
+    half or more. Each round is a written table.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct(), "links")
-    found = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("component")), "components")
+    both = links.select("a", "b").union(links.select("b", "a")).where("a != b")
+    found = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("a"), F.min("b")).alias("component")), "components")
     while True:
         near = both.join(found, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near"))
         least = found.join(near, F.col("id") == F.col("a")).select("id", "component", F.least("component", "near").alias("least"))

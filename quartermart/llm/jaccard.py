@@ -213,8 +213,10 @@ def _settle(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         common = F.size(F.array_intersect("left", "right"))
         linked = both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
-        links = stored(linked if links is None else links.union(linked), "similar")
-        groups = components(links)
+        linked = stored(linked, "similar")
+        if groups is None or linked.limit(1).count():
+            links = linked if links is None else links.union(linked)
+            groups = components(links)
         rest = ranked.where(F.col("place") > leaders).drop("place", "component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         kinds = W.partitionBy("signature")
         members = stored(rest.withColumns({"low": F.min("component").over(kinds), "high": F.max("component").over(kinds)}).where("low != high").drop("low", "high"), "buckets")
