@@ -165,6 +165,7 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     longs = [T.StructField(c, T.LongType()) for c in ("n", "mark1", "mark2", "most")]
     arrays = [T.StructField(c, T.ArrayType(T.LongType())) for c in ("signatures", "places")]
     indexed = stored(named.mapInArrow(index, T.StructType([id_field, *longs, T.StructField("order", T.DoubleType()), *arrays])), "signatures")
+    sketch.destroy()  # only the table just written needed it
 
     marks = ["n", "mark1", "mark2"]
     entries = indexed.where("n > 0").groupBy(*marks).agg(F.min("id").alias("id"), F.min("order").alias("order"), F.min("most").alias("most"), F.min_by(F.arrays_zip("signatures", "places"), "id").alias("signatures"))
