@@ -77,7 +77,7 @@ def count_sketch(docs: DataFrame, size: int) -> np.ndarray:
         if at is not None:
             yield pa.record_batch([pa.array([at], pa.int32()), pa.array([seen.tobytes()], pa.binary())], ["section", "counts"])
 
-    merged = docs.select("text").mapInArrow(count, "section int, counts binary").repartition("section").sortWithinPartitions("section").mapInArrow(add, "section int, counts binary")
+    merged = docs.select("text").mapInArrow(count, "section int, counts binary").repartition(COUNTERS // SECTION // 8, "section").sortWithinPartitions("section").mapInArrow(add, "section int, counts binary")
     out = np.zeros(COUNTERS, np.int64)
     for r in merged.toLocalIterator():  # COUNTERS numbers in all
         out[r["section"] * SECTION : (r["section"] + 1) * SECTION] = np.frombuffer(r["counts"], np.int64)
@@ -125,6 +125,7 @@ def similarity_groups(docs: DataFrame, key: str = "doc_id", text: str = "text",
     frequent = int(usual + 6 * usual**0.5 + 16)
     repeated = sketch_repeats(named, "text", lambda data, rows: shingles(data, rows, size)[1], cells, levels=1)[0]
     sketch = docs.sparkSession.sparkContext.broadcast((np.minimum(counts, (1 << 31) - 1).astype(np.int32), repeated))
+    del counts, repeated
 
     def index(batches):
         for batch, data, rows in pieces(batches):

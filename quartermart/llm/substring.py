@@ -26,6 +26,8 @@ from quartermart.llm.text import U64, find_words, free_name, hash_ranges, kept_t
 
 #: Cells in a section of a sketch row, the unit in which sketches are added up.
 SECTION = 1 << 19
+#: Sections that reach the driver at once when a sketch is fetched, on average.
+FETCHED = 16
 #: Anchors or windows that a task holds before it passes them on.
 HELD = 1 << 22
 
@@ -99,7 +101,8 @@ def sketch_repeats(docs: DataFrame, text: str, keys_of: Callable[[np.ndarray, np
             yield pa.record_batch([pa.array([at], pa.int32()), pa.array([np.packbits(seen > 1).tobytes()], pa.binary())], ["section", "bits"])
 
     partial = docs.select(text).mapInArrow(count, "section int, cells binary")
-    merged = partial.repartition("section").sortWithinPartitions("section").mapInArrow(add, "section int, bits binary")
+    parts = -(-levels * cells // (SECTION * FETCHED))
+    merged = partial.repartition(parts, "section").sortWithinPartitions("section").mapInArrow(add, "section int, bits binary")
     rows = np.zeros((levels, cells // 8), np.uint8)
     flat = rows.reshape(-1, SECTION // 8)
     for r in merged.toLocalIterator():  # levels * cells / 8 bytes in all
