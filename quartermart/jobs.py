@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermart.plans import gold, history, questions, quality, silver
+from quartermart.plans import demand, gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
 from quartermart.session import job_folder
@@ -158,6 +158,21 @@ def forward_occupancy(spark: SparkSession, root: str) -> DataFrame:
     return questions.forward_occupancy(m.calendar_day_status, m.raw.manifest)
 
 
+def booked_spells(spark: SparkSession, root: str) -> DataFrame:
+    return demand.booked_spells(mart(spark, root).calendar_day_status)
+
+
+def bookings_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    m = mart(spark, root)
+    snapshots = m.raw.calendar.selectExpr("_source_city as city", "_source_quarter as quarter_label")
+    return demand.bookings_between_snapshots(m.calendar_day_status, snapshots)
+
+
+def booked_value_by_neighbourhood(spark: SparkSession, root: str) -> DataFrame:
+    m = mart(spark, root)
+    return demand.booked_value_by_neighbourhood(m.calendar_day_status, m.fact_listing_snapshot, m.dim_neighbourhood)
+
+
 def occupancy_by_room_type(spark: SparkSession, root: str) -> DataFrame:
     m = mart(spark, root)
     return questions.occupancy_by_room_type(m.calendar_day_status, m.fact_listing_snapshot)
@@ -261,6 +276,12 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def values_lost_in_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    return quality.values_lost_in_cleaning(
+        raw_inputs.raw(spark, root, raw_inputs.LISTINGS), raw_inputs.raw(spark, root, raw_inputs.CALENDAR)
+    )
+
+
 def duplicate_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_conflicts(
         raw_inputs.raw(spark, root, raw_inputs.LISTINGS), raw_inputs.raw(spark, root, raw_inputs.CALENDAR)

@@ -6,6 +6,8 @@ shuffle of partial aggregates.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,15 +119,31 @@ def column_null_profile(df: DataFrame, by: Mapping[str, str], columns: Sequence[
 def duplicate_groups(df: DataFrame, keys: Sequence[Column | str], compared: Sequence[str]) -> DataFrame:
     """Keys with two or more rows: row count and number of distinct versions over ``compared``.
 
-    Two grouped aggregations with partial aggregation on both sides: first per key and
-    version, then per key. Versions compare values exactly, NULL equal to NULL.
+    Rows are first counted per key, reading the key columns alone; only rows whose key repeats are
+    compared whole. Versions compare values exactly, NULL equal to NULL.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     key_names = [f"_k{i}" for i in range(len(key_cols))]
-    per_version = df.groupBy(*[c.alias(n) for c, n in zip(key_cols, key_names)], *compared).agg(
-        row_count(df).alias("_n")
-    )
-    per_key = per_version.groupBy(*key_names).agg(
-        F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("versions")
+    named = [c.alias(n) for c, n in zip(key_cols, key_names)]
+    repeated = df.groupBy(*named).agg(row_count(df).alias("row_count")).where(F.col("row_count") >= 2)
+    rows, own = df.select(*named, *compared), repeated.select(*[F.col(n).alias(f"{n}_repeated") for n in key_names])
+    same_key = functools.reduce(operator.and_, [F.col(n).eqNullSafe(F.col(f"{n}_repeated")) for n in key_names])
+    return (
+        rows.join(own, same_key, "left_semi")
+        .groupBy(*key_names, *compared)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*key_names)
+        .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("versions"))
     )
-    return per_key.where(F.col("row_count") >= 2)
+
+
+def unread_values(df: DataFrame, parsed: Mapping[str, Column], by: Sequence[str], dataset: str) -> DataFrame:
+    """Raw texts, neither NULL nor blank, that a column's parser turns into NULL.
+
+    ``parsed`` maps each raw column to its parsed form. One row per column and text, with the rows
+    and the groups of ``by`` that hold it.
+    """
+    lost = [F.when((F.trim(F.col(c)) != "") & p.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c, p in parsed.items()]
+    found = df.select(*by, F.explode(F.array_compact(F.array(*lost))).alias("v")).groupBy("v.column_name", "v.raw_value", *by).agg(F.count(F.lit(1)).alias("n"))
+    counts = found.groupBy("column_name", "raw_value").agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("snapshot_count"))
+    return counts.select(F.lit(dataset).alias("dataset"), "column_name", "raw_value", "row_count", "snapshot_count")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quartermart.functions import normalize_category, parse_date, parse_money
+from quartermart.functions import normalize_category, parse_date, parse_double, parse_flag, parse_int, parse_money
 from quartermart.operators import profile
 from quartermart.plans.gold import DIM_NEIGHBOURHOOD_SQL, FACT_CALENDAR_SQL, FACT_LISTING_SQL, _with
 from quartermart.plans.silver import (
@@ -71,6 +71,23 @@ def column_null_profile(raw_listings: DataFrame, raw_calendar: DataFrame) -> Dat
     return one(raw_listings, "listings").unionByName(one(raw_calendar, "calendar"))
 
 
+def values_lost_in_cleaning(raw_listings: DataFrame, raw_calendar: DataFrame) -> DataFrame:
+    """Every raw text that cleaning cannot read and turns into NULL, to show which formats the parsers miss."""
+    parsers = {
+        "listings": {
+            "host_since": parse_date, "host_is_superhost": parse_flag, "host_listings_count": parse_int, "accommodates": parse_int,
+            "bedrooms": parse_int, "number_of_reviews": parse_int, "review_scores_rating": parse_double, "price": parse_money,
+        },
+        "calendar": {"date": parse_date, "available": parse_flag, "minimum_nights": parse_int, "maximum_nights": parse_int},
+    }
+
+    def one(df: DataFrame, dataset: str) -> DataFrame:
+        parsed = {c: parse(F.col(c)) for c, parse in parsers[dataset].items() if c in df.columns}
+        return profile.unread_values(df, parsed, list(RAW_SNAPSHOT.values()), dataset)
+
+    return one(raw_listings, "listings").unionByName(one(raw_calendar, "calendar"))
+
+
 def duplicate_conflicts(raw_listings: DataFrame, raw_calendar: DataFrame) -> DataFrame:
     """Keys occurring twice or more in the raw tables, with the number of distinct versions."""
     lcols = [c for c in raw_listings.columns if c != "_ingested_at"]

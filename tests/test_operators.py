@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quartermart.operators.dedupe import dedupe
 from quartermart.operators.layout import clustered, same_rows
 from quartermart.operators.relational import share_of_group, top_k_with_ties
-from quartermart.plans import questions
+from quartermart.plans import quality, questions
 
 
 def test_dedupe_keeps_first_by_remaining_columns_nulls_last(spark):
@@ -90,7 +90,7 @@ def test_clustered_copy_has_disjoint_sorted_files(spark, tmp_path):
 
 
 def test_questions_over_a_stored_mart_equal_the_lazy_mart(spark, sf001, tmp_path):
-    from quartermart.plans import questions
+    from quartermart.plans import quality, questions
     from quartermart.plans.mart import Mart, RawSnapshots, StoredMart, write_mart
 
     lazy = Mart(RawSnapshots.from_folder(spark, sf001))
@@ -132,3 +132,20 @@ def test_current_listing_comes_from_its_own_latest_snapshot(spark):
     )
     got = {r["listing_id"]: r["quarter_label"] for r in gold.dim_listing_current(silver).collect()}
     assert got == {"l1": "2025-Q1", "l2": "2024-Q3"}
+
+
+def test_values_lost_in_cleaning_lists_only_unreadable_texts(spark):
+    # prices and dates made up for the test, some of them unreadable on purpose
+    listings = spark.createDataFrame(
+        [("$1,200.00", "x", "A", "1"), ("ask", "2", "A", "1"), ("ask", " ", "A", "2"), ("ASK", None, "A", "2"), (None, "", None, None), ("ask", "3", None, None)],
+        "price string, bedrooms string, _source_city string, _source_quarter string",
+    )
+    calendar = spark.createDataFrame([("2025-02-30", "t", "A", "1"), ("2025-02-28", "yes", "A", "1"), ("2025-02-30", "f", "A", "1")], "date string, available string, _source_city string, _source_quarter string")
+    got = sorted(map(tuple, quality.values_lost_in_cleaning(listings, calendar).collect()))
+    assert got == [
+        ("calendar", "available", "yes", 1, 1),
+        ("calendar", "date", "2025-02-30", 2, 1),
+        ("listings", "bedrooms", "x", 1, 1),
+        ("listings", "price", "ASK", 1, 1),
+        ("listings", "price", "ask", 3, 3),
+    ]
