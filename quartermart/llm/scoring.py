@@ -1,30 +1,34 @@
-"""Language-model scoring with a compact n-gram trie.
-
-All words of the training texts are counted. The most frequent ones get numbers by rank and form the
-first level of a trie; pairs and triples of the most frequent among them form the next two. Each
-n-gram's probability is smoothed by absolute discounting, with the mass left over going to the next
-shorter one. The vocabulary has no bound and is never sent to tasks: words outside the trie's first
-level are rare, and join their counts instead.
+"""Language-model scoring with word triples, pairs and single words.
+
+Every word, pair and triple of the training texts counts. Each probability is smoothed by absolute
+discounting, with the mass left over going to the next shorter n-gram. The counts grow with the
+corpus and no task holds them all: texts are coded in blocks, each block sends its distinct triples
+to shards by their first words, and a shard adds up the blocks' counts and answers with those of the
+triple, its first pair and its first word. A text's triples overlap, so these answers give every
+token all counts that it needs. Only frequent words are sent to tasks, to code them as small numbers.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartermart.llm.store import stored
-from quartermart.llm.text import FOLDED, U64, find_words, hash_ranges, lists, pieces
-from quartermart.llm.trie import EliasFano, Mapped, quantised
+from quartermart.llm.text import FOLDED, U64, find_words, hash_ranges, mix, pieces
+from quartermart.llm.trie import EliasFano, Mapped
 
 #: Stands for the end of a text, which counts as a token.
 END = U64(0x5DEECE66D1234567)
-#: Words in the trie's first level at most; words that may stand in its pairs and triples.
-HEAD, PAIRED, TRIPLED = 1 << 18, 1 << 12, 1 << 9
+#: Words coded by rank instead of hash, and those so frequent that their triples spread over all shards.
+HEAD, SPREAD = 1 << 18, 1 << 12
+#: Codes for the places before a text's first token and after its last.
+START, NONE = 1 << 62, (1 << 62) + 1
+#: Tokens in a block of texts, and triples sent to a shard, on average.
+BLOCK, SHARD = 1 << 20, 1 << 20
 DISCOUNT = 0.75
 
 
@@ -66,7 +70,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Head:
-    """The trie's first level: numbers of frequent words by their hash."""
+    """Numbers of frequent words by their hash."""
 
     def __init__(self, hashes: np.ndarray, n: np.ndarray):
         rank = np.lexsort((hashes, -n))
@@ -74,81 +78,85 @@ class Head:
         order = np.argsort(hashes)
         level = EliasFano.build(hashes[order])
         self.low = level.low
-        self.arrays = {f"word_{k}": v for k, v in level.arrays.items()} | {"rank": order.astype(np.int32), "counts": n}
+        self.counts = n
+        self.arrays = {f"word_{k}": v for k, v in level.arrays.items()} | {"rank": order.astype(np.int32)}
 
 
-def numbers(trie: Mapped, low: int, hashes: np.ndarray) -> np.ndarray:
-    """The rank of each word in the trie's first level, -1 for words outside it."""
-    at = EliasFano({k: trie[f"word_{k}"] for k in ("marks", "zeros", "packed", "size")}, low).find(hashes)
-    return np.where(at >= 0, trie["rank"][at], -1).astype(np.int64) if len(trie["rank"]) else at
+def numbers(index: Mapped, low: int, hashes: np.ndarray) -> np.ndarray:
+    """The rank of each word among the frequent ones, -1 for others."""
+    at = EliasFano({k: index[f"word_{k}"] for k in ("marks", "zeros", "packed", "size")}, low).find(hashes)
+    return np.where(at >= 0, index["rank"][at], -1).astype(np.int64) if len(index["rank"]) else at
 
 
-def before(values: np.ndarray, first: np.ndarray, fill: int) -> np.ndarray:
-    """Each token's predecessor in its text."""
-    out = np.concatenate([np.full(1, fill, values.dtype), values[:-1]])
-    out[first[:-1]] = fill
-    return out
+def packed(*columns: np.ndarray) -> bytes:
+    """Equally long columns of 64-bit integers, compressed byte place by byte place."""
+    planes = np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def train_levels(texts: DataFrame, head: Head, end: int) -> tuple[dict[str, np.ndarray], tuple[int, int]]:
-    """Pairs and triples of frequent words with smoothed log10 probabilities, as arrays of the trie."""
-    shared, low = texts.sparkSession.sparkContext.broadcast(Mapped(head.arrays)), head.low
+def unpacked(block: bytes, columns: int, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(block, columns * n * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(columns, 8, n).transpose(0, 2, 1)).view(np.int64).reshape(columns, n)
+
+
+def spread(codes: np.ndarray) -> np.ndarray:
+    return (codes >= 0) & (codes < SPREAD) | (codes == START)
 
-    def count(batches):
-        held = []
-        for _, data, rows in pieces(batches):
-            hashes, first = tokens(data, rows)
-            w = numbers(shared.value, low, hashes)
-            v = before(w, first, -1)
-            u = before(v, first, -1)
-            pair = (w >= 0) & (w < PAIRED) & (v >= 0) & (v < PAIRED)
-            triple = pair & (w < TRIPLED) & (v < TRIPLED) & (u >= 0) & (u < TRIPLED)
-            held.append(np.unique(np.concatenate([v[pair] * PAIRED + w[pair], (1 << 40) + (u[triple] * TRIPLED + v[triple]) * TRIPLED + w[triple]]), return_counts=True))
-        if held:
-            found, back = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-            yield pa.record_batch([pa.array(found), pa.array(np.bincount(back, np.concatenate([n for _, n in held])).astype(np.int64))], ["gram", "n"])
-
-    # at most PAIRED**2 pairs and TRIPLED**3 triples, however large the corpus
-    got = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    gram, n = got.column("gram").to_numpy(), got.column("n").to_numpy().astype(float)
-    order = np.argsort(gram)
-    gram, n = gram[order], n[order]
-    two, n2, three, n3 = gram[gram < 1 << 40], n[gram < 1 << 40], gram[gram >= 1 << 40] - (1 << 40), n[gram >= 1 << 40]
-
-    counts = head.arrays["counts"].astype(float)
-    total = counts.sum()
-    single = (counts + 0.5) / (total + 0.5 * (end + 1))
-    v, w = two // PAIRED, two % PAIRED
-    share = (n2 - DISCOUNT) / counts[v]
-    leave1 = np.maximum(1 - np.bincount(v, share, min(PAIRED, len(counts))), 1e-6)
-    p2 = share + leave1[v] * single[w]
-    context = np.searchsorted(two, three // TRIPLED // TRIPLED * PAIRED + three // TRIPLED % TRIPLED)  # every triple's first two words are a pair
-    share = (n3 - DISCOUNT) / n2[context]
-    leave2 = np.maximum(1 - np.bincount(context, share, len(two)), 1e-6)
-    lower = np.searchsorted(two, three // TRIPLED % TRIPLED * PAIRED + three % TRIPLED)
-    p3 = share + leave2[context] * p2[lower]
-
-    arrays = {"leave1": np.log10(leave1).astype(np.float32)}
-    for name, values in (("p2", p2), ("leave2", leave2), ("p3", p3)):
-        arrays[name], arrays[f"{name}_levels"] = quantised(np.log10(values))
-    levels = EliasFano.build(two), EliasFano.build(context.astype(np.int64) * TRIPLED + three % TRIPLED)
-    for name, level in zip(("pair", "triple"), levels):
-        arrays |= {f"{name}_{k}": x for k, x in level.arrays.items()}
-    return arrays, (levels[0].low, levels[1].low)
+
+def triples(codes: np.ndarray, first: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct triples around a block's tokens, by shard.
+
+    Returns their three codes, each shard's first triple, the order that sorts them by shard, and
+    each token's triple before that order.
+    """
+    names, ids = np.unique(np.concatenate([codes, [START, NONE]]), return_inverse=True)
+    k, start, none, v = len(names), ids[-2], ids[-1], ids[:-2]
+    u, w = np.concatenate([[start], v[:-1]]), np.concatenate([v[1:], [none]])
+    u[first[:-1]], w[first[1:] - 1] = start, none
+    pair = u * k + v
+    if k**3 >= 1 << 63:
+        pair = np.unique(pair, return_inverse=True)[1]
+    _, at, of = np.unique(pair * k + w, return_index=True, return_inverse=True)
+    grams = names[np.stack([u[at], v[at], w[at]])]
+    key = mix(grams[0].view(U64)) + np.where(spread(grams[0]), mix(grams[1].view(U64) ^ END), U64(0))
+    shard = (mix(key) % U64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    return grams[:, order], np.searchsorted(shard[order], np.arange(shards + 1)), order, of
+
+
+def answers(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each triple the counts of it, its first pair and first word, and the kinds that follow those two.
+
+    The second result has, for each word that is spread over shards, the kinds of pairs it begins here.
+    """
+    u, v, w = grams.view(U64)
+    pair = mix(mix(u) + v)
+    _, at3, of3 = np.unique(mix(pair + w), return_index=True, return_inverse=True)
+    n3 = np.bincount(of3, n, len(at3))
+    _, at2, of2 = np.unique(pair[at3], return_index=True, return_inverse=True)
+    n2, kinds2 = np.bincount(of2, n3, len(at2)), np.bincount(of2, n3 > 0, len(at2))
+    firsts, of1 = np.unique(grams[0][at3[at2]], return_inverse=True)
+    n1, kinds1 = np.bincount(of1, n2, len(firsts)), np.bincount(of1, n2 > 0, len(firsts))
+    common = np.zeros(SPREAD, np.int64)
+    own = (firsts >= 0) & (firsts < SPREAD)
+    common[firsts[own]] = kinds1[own]
+    pair_of, word_of = of2[of3], of1[of2[of3]]
+    return np.stack([n3[of3], n2[pair_of], kinds2[pair_of], n1[word_of], kinds1[word_of]]).astype(np.int64), common
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every row's text with a model of the rows where ``training`` is true.
 
     Adds ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10
-    probability by smoothed word counts alone) and ``score`` (by the trie); ``text`` is not returned.
-    Null and empty texts consist of one end token. Without training rows every word is unknown.
-    Repeated rows are scored alike and all returned.
+    probability by smoothed word counts alone) and ``score`` (after the two tokens before each);
+    ``text`` is not returned. Null and empty texts consist of one end token. Without training rows
+    every word is unknown. Repeated rows are scored alike and all returned.
     """
     made = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     known = docs.where(training).select(F.coalesce(text, F.lit("")).alias("text"))
     words = stored(count_words(known), "word-counts")
-    size, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    ends = F.sum(F.when(F.col("hash") == int(END), F.col("n")))
+    size, total, ended = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(ends, F.lit(0))).first()
     # one row for each of at most 1024 steps of the count's logarithm
     steps = words.groupBy(F.floor(16 * F.log2("n")).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect()
     least, filled = None, 0
@@ -159,57 +167,105 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         least = step["n"]
     top = words.where(F.col("n") >= (least or 0)).toArrow()
     head = Head(top.column("hash").to_numpy().view(U64), top.column("n").to_numpy())
-    levels, lows = train_levels(known, head, size) if size else ({}, (0, 0))
-    floor = math.log10(total + 0.5 * (size + 1))
-    shared, low = docs.sparkSession.sparkContext.broadcast(Mapped(head.arrays | levels)), head.low
-
-    def level(name: str, low_bits: int) -> EliasFano:
-        return EliasFano({k: shared.value[f"{name}_{k}"] for k in ("marks", "zeros", "packed", "size")}, low_bits)
-
-    def contexts(w: np.ndarray, first: np.ndarray, single: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token after the two before it; ``single`` is that without context."""
-        trie, out = shared.value, single.copy()
-        v = before(w, first, -1)
-        own = np.flatnonzero((v >= 0) & (v < PAIRED))
-        out[own] += trie["leave1"][v[own]]
-        pair = np.full(len(w), -1, np.int64)
-        own = own[(w[own] >= 0) & (w[own] < PAIRED)]
-        pair[own] = level("pair", lows[0]).find((v[own] * PAIRED + w[own]).astype(U64))
-        seen = np.flatnonzero(pair >= 0)
-        out[seen] = trie["p2_levels"][trie["p2"][pair[seen]]]
-        context = before(pair, first, -1)
-        u = before(v, first, -1)
-        own = np.flatnonzero((context >= 0) & (u < TRIPLED) & (v < TRIPLED))
-        out[own] += trie["leave2_levels"][trie["leave2"][context[own]]]
-        own = own[(w[own] >= 0) & (w[own] < TRIPLED)]
-        triple = level("triple", lows[1]).find((context[own] * TRIPLED + w[own]).astype(U64))
-        out[own[triple >= 0]] = trie["p3_levels"][trie["p3"][triple[triple >= 0]]]
-        return out
+    shared, low = docs.sparkSession.sparkContext.broadcast(Mapped(head.arrays)), head.low
 
     keep = [c for c in docs.columns if c not in (text, *made)]
-    ready = docs.select(*keep, F.coalesce(text, F.lit("")).alias("text"))
+    ready = docs.select(*keep, F.coalesce(training, F.lit(False)).alias("trains"), F.coalesce(text, F.lit("")).alias("text"))
+
+    def code(batches):
+        held, size, made = [], 0, 0
+
+        def block():
+            rows = pa.Table.from_batches([b for b, _, _ in held]).combine_chunks()
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as out:
+                out.write_table(rows)
+            number = TaskContext.get().partitionId() << 32 | made
+            lengths = np.concatenate([n for _, _, n in held])
+            return pa.record_batch([pa.array([number]), pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([packed(lengths)], pa.binary()), pa.array([packed(np.concatenate([c for _, c, _ in held]))], pa.binary())], ["block", "tokens", "rows", "lengths", "codes"])
 
-    def score(batches):
-        counts = shared.value["counts"]
         for batch, data, rows in pieces(batches):
             hashes, first = tokens(data, rows)
-            w = numbers(shared.value, low, hashes)
-            single = np.where(w >= 0, np.log10(counts[w] + 0.5) - floor, 0.0) if len(counts) else np.zeros(len(w))
-            full = contexts(w, first, single) if size else single
-            n = np.diff(first)
-            rare = np.flatnonzero(w < 0)
-            of = np.repeat(np.arange(len(n)), n)[rare]
-            total_of = lambda x: np.add.reduceat(x, first[:-1])
-            yield pa.record_batch(
-                [*batch.columns[: len(keep)], pa.array(n), pa.array(total_of((w >= 0).astype(np.int64))), pa.array(total_of(single)), pa.array(total_of(full)), lists(hashes[rare].view(np.int64), np.searchsorted(of, np.arange(len(n) + 1)), pa.int64())],
-                [*keep, "tokens", "known", "base", "full", "rare"],
-            )
-
-    fields = [T.StructField("tokens", T.LongType()), T.StructField("known", T.LongType()), T.StructField("base", T.DoubleType()), T.StructField("full", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))]
-    partial = stored(ready.mapInArrow(score, T.StructType([*(ready.schema[c] for c in keep), *fields])).withColumn("row", F.monotonically_increasing_id()), "scores")
-    tail = partial.select("row", F.explode("rare").alias("hash")).join(words.where(F.col("n") < (least or 0)), "hash", "left")
-    rare = tail.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - floor).alias("sum"))
-    more = F.coalesce("sum", F.lit(0.0))
-    return partial.join(rare, "row", "left").select(
-        *keep, F.col("tokens").alias("n_tokens"), (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("full") + more).alias("score")
-    )
+            rank = numbers(shared.value, low, hashes)
+            codes = np.where(rank >= 0, rank, (hashes | U64(1 << 63)).view(np.int64))
+            own = pa.record_batch([c.take(pa.array(np.arange(batch.num_rows))) for c in batch.columns[:-1]], batch.schema.names[:-1])
+            if held and size + len(codes) > BLOCK:
+                yield block()
+                held, size, made = [], 0, made + 1
+            held.append((own, codes, np.diff(first)))
+            size += len(codes)
+        if held:
+            yield block()
+
+    coded = stored(ready.mapInArrow(code, "block long, tokens long, rows binary, lengths binary, codes binary"), "coded-texts")
+    shards = max(1, -(-(coded.agg(F.sum("tokens")).first()[0] or 0) // SHARD))
+
+    def opened(rows: bytes, lengths: bytes, codes: bytes, n: int):
+        """A block's rows, its tokens' codes and each text's first token."""
+        table = pa.ipc.open_stream(rows).read_all()
+        first = np.concatenate([[0], np.cumsum(unpacked(lengths, 1, table.num_rows)[0])])
+        return table, unpacked(codes, 1, n)[0], first
+
+    def ask(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                number, n, *parts = (c[row].as_py() for c in batch.columns)
+                table, codes, first = opened(*parts, n)
+                grams, cuts, order, of = triples(codes, first, shards)
+                trains = np.repeat(table.column("trains").to_numpy(), np.diff(first))
+                counts = np.bincount(of, trains, len(order))[order]
+                own = np.flatnonzero(np.diff(cuts))
+                sent = [packed(*grams[:, a:b], counts[a:b]) for a, b in zip(cuts[own], cuts[own + 1])]
+                yield pa.record_batch([pa.array(own), pa.array(np.full(len(own), number)), pa.array(np.diff(cuts)[own]), pa.array(sent, pa.binary())], ["shard", "block", "n", "grams"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = asked.column("n").to_numpy()
+        got = np.concatenate([unpacked(x.as_py(), 4, n) for x, n in zip(asked.column("grams"), sizes)], axis=1)
+        found, common = answers(got[:3], got[3])
+        cuts = np.concatenate([[0], np.cumsum(sizes)])
+        sent = [packed(*found[:, a:b]) for a, b in zip(cuts, cuts[1:])]
+        kinds = [common.tolist()] + [None] * (len(sizes) - 1)
+        return pa.table([asked.column("shard"), asked.column("block"), pa.array(sent, pa.binary()), pa.array(kinds, pa.list_(pa.int64()))], ["shard", "block", "found", "common"])
+
+    asked = coded.mapInArrow(ask, "shard long, block long, n long, grams binary")
+    answered = stored(asked.groupBy("shard").applyInArrow(answer, "shard long, block long, found binary, common array<long>"), "ngram-counts")
+    # one row for each spread word
+    common = answered.select(F.posexplode("common").alias("word", "kinds")).groupBy("word").agg(F.sum("kinds").alias("kinds")).toArrow()
+    kinds_of = np.zeros(SPREAD)
+    kinds_of[common.column("word").to_numpy()] = common.column("kinds").to_numpy()
+    counts_of = np.zeros(SPREAD)
+    counts_of[: len(head.counts)] = head.counts[:SPREAD]
+    floor = total + 0.5 * (size + 1)
+
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        _, n, *parts = (c[0].as_py() for c in block.columns)
+        table, codes, first = opened(*parts, n)
+        _, cuts, order, of = triples(codes, first, shards)
+        got = np.zeros((5, len(order)))
+        for shard, x in zip(found.column("shard").to_pylist(), found.column("found")):
+            a, b = cuts[shard], cuts[shard + 1]
+            got[:, order[a:b]] = unpacked(x.as_py(), 5, b - a)
+        n3, n2, kinds2, n1, kinds1 = got[:, of]  # of the triple around each token, and of the token before it
+        last = first[1:] - 1
+        later = np.ones(n, bool)
+        later[first[:-1]] = False
+        later = np.flatnonzero(later)
+
+        before = later - 1
+        count, kinds = np.zeros(n), np.zeros(n)
+        count[before], kinds[before] = n1[later], kinds1[later]
+        often = np.flatnonzero((codes >= 0) & (codes < SPREAD))
+        count[often], kinds[often] = counts_of[codes[often]], kinds_of[codes[often]]
+        count[last] = ended
+        single = (count + 0.5) / floor
+        full = single.copy()
+        for seen, context, follow in ((n2[later], count[before], kinds[before]), (n3[before], n2[before], kinds2[before])):
+            share = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * follow * full[later]) / np.maximum(context, 1)
+            full[later] = np.where(context > 0, share, full[later])
+        total_of = lambda x: pa.array(np.add.reduceat(x, first[:-1]))
+        results = [pa.array(np.diff(first)), total_of((count > 0).astype(np.int64)), pa.array(np.full(table.num_rows, total)), total_of(np.log10(single)), total_of(np.log10(full))]
+        return pa.table([*(table.column(c) for c in keep), *results], [*keep, *made])
+
+    kinds = [T.LongType(), T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType()]
+    schema = T.StructType([*(ready.schema[c] for c in keep), *(T.StructField(c, kind) for c, kind in zip(made, kinds))])
+    return coded.groupBy("block").cogroup(answered.select("block", "shard", "found").groupBy("block")).applyInArrow(score, schema)

@@ -1,4 +1,4 @@
-"""A compact n-gram trie: Elias-Fano levels with quantised probabilities, memory-mapped by tasks."""
+"""A compact index of word hashes: an Elias-Fano sequence, memory-mapped by tasks."""
 
 from __future__ import annotations
 
@@ -79,14 +79,6 @@ class EliasFano:
         return out
 
 
-def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per value and the 256 levels they stand for, spread by frequency."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256, np.float32)
-    levels = np.quantile(values, (np.arange(256) + 0.5) / 256).astype(np.float32)
-    return np.searchsorted((levels[1:] + levels[:-1]) / 2, values).astype(np.uint8), levels
-
-
 class Mapped:
     """Named arrays in one block of bytes, which tasks write to an unlinked file and map into memory."""
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from quartermart.llm import scoring
 from quartermart.llm.charmodel import Scorer, escape_costs
 from quartermart.llm.language import identify_language, train_languages
 from quartermart.llm.perplexity import kneser_ney_costs, judge_quality
@@ -93,6 +94,37 @@ def test_scores_use_exact_counts_and_better_context(spark):
     assert {r["n_known"] for r in score_texts(docs, F.lit(False)).collect()} == {0}
 
 
+def test_scores_use_every_pair_and_triple(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK", 3000, raising=False)  # several blocks and shards
+    monkeypatch.setattr(scoring, "SHARD", 2000, raising=False)
+    r = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(9000)]
+    r.shuffle(vocabulary)
+    texts = [" ".join(vocabulary[k : k + 60]) for k in range(0, 9000, 30)] + ["w1 w2 w1 w2 w1", "new w3 w4", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+
+    own = [["<start>", *text.split(), "<end>"] for text in texts]
+    grams = [Counter(tuple(t[k : k + n]) for i, t in enumerate(own) if i % 4 for k in range(n == 1, len(t) - n + 1)) for n in (1, 2, 3)]
+    context = [Counter(), Counter()]
+    kinds = [Counter(), Counter()]
+    for n in (0, 1):
+        for gram, count in grams[n + 1].items():
+            context[n][gram[:-1]] += count
+            kinds[n][gram[:-1]] += 1
+    total = sum(grams[0].values())
+    for i, t in enumerate(own):
+        want = 0.0
+        for k in range(1, len(t)):
+            p = (grams[0][t[k],] + 0.5) / (total + 0.5 * (len(grams[0]) + 1))
+            for n in (0, 1):
+                before = tuple(t[k - n - 1 : k])
+                if k > 1 and context[n][before]:
+                    p = (max(grams[n + 1][(*before, t[k])] - 0.75, 0) + 0.75 * kinds[n][before] * p) / context[n][before]
+            want += math.log10(p)
+        assert math.isclose(got[i], want, rel_tol=1e-9)
+
+
 def test_elias_fano_finds_exactly_its_values():
     r = np.random.default_rng(6)
     for top in (10, 5000, 1 << 40, 1 << 63):
