@@ -96,14 +96,15 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def judge_quality(
-    texts: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50, max_repeat_percent: int = 50, width: float = 15.0, max_languages: int = 64
+    texts: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50, max_repeat_percent: int = 50, below: float = 2.0, above: float = 3.0, max_languages: int = 64
 ) -> DataFrame:
     """Add text measures, ``base_failed``, ``bits_per_byte`` (log perplexity) and ``kept`` to every row.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of
     the words stand in 3-word windows that the text repeats. The other documents of a language set
-    its band: ``width`` interquartile ranges below the lower and above the upper quartile of their
-    perplexity. Null and empty texts have no words and fail; a null or rare language (outside the
+    its band: from ``below`` interquartile ranges under the lower quartile of their perplexity, where
+    boilerplate and repeated symbols lie, to ``above`` ranges over the upper one, where mixed languages
+    and noise begin. Null and empty texts have no words and fail; a null or rare language (outside the
     ``max_languages`` most frequent) uses a model of all texts. Repeated rows are judged alike.
     ``text`` itself is not returned; columns of these names already present are replaced.
     """
@@ -136,7 +137,7 @@ def judge_quality(
     quartiles = F.percentile_approx("bits_per_byte", [0.25, 0.75], 10000)
     bands = (
         scored.where(~F.col("base_failed")).groupBy("model_language").agg(quartiles.alias("q"))
-        .select("model_language", (F.col("q")[0] - width * (F.col("q")[1] - F.col("q")[0])).alias("band_low"), (F.col("q")[1] + width * (F.col("q")[1] - F.col("q")[0])).alias("band_high"))
+        .select("model_language", (F.col("q")[0] - below * (F.col("q")[1] - F.col("q")[0])).alias("band_low"), (F.col("q")[1] + above * (F.col("q")[1] - F.col("q")[0])).alias("band_high"))
     )  # at most max_languages + 1 rows
     inside = F.col("bits_per_byte").between(F.col("band_low"), F.col("band_high"))
     judged = scored.join(F.broadcast(bands), "model_language", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))

@@ -79,6 +79,22 @@ def test_quality_measures_and_bands(spark):
     assert not got[5000]["kept"] and sum(r["kept"] for r in got.values()) > 100
 
 
+def test_quality_bands_reject_symbols_and_mixed_languages(spark):
+    r = random.Random(9)
+    parts = {"en": ["tion", "ing", "the", "er", "an", "of", "st"], "fr": ["eau", "ch", "ou", "que", "lle", "é", "ai"]}
+    prose = lambda lang, n: ["".join(r.choices(parts[lang], range(7, 0, -1), k=r.randint(1, 3))) for _ in range(n)]
+    rows = [("clean", " ".join(prose(lang, r.randint(60, 300))), lang) for lang in ("en", "fr") for _ in range(300)]
+    # deliberately spoiled texts, made up for the test
+    rows += [("symbols", " ".join(w + "$" * 12 for w in prose("en", 150)), "en") for _ in range(12)]
+    rows += [("mixed", " ".join(prose("en", 80) + prose("fr", 160)), "en") for _ in range(5)]
+    judged = judge_quality(spark.createDataFrame(rows, "kind string, text string, lang string")).collect()
+    kept = {kind: [r["kept"] for r in judged if r["kind"] == kind] for kind in ("clean", "symbols", "mixed")}
+    assert not any(r["base_failed"] for r in judged)
+    assert sum(kept["clean"]) >= 0.98 * len(kept["clean"]) and not any(kept["symbols"] + kept["mixed"])
+    assert all(r["bits_per_byte"] < r["band_low"] for r in judged if r["kind"] == "symbols")
+    assert all(r["bits_per_byte"] > r["band_high"] for r in judged if r["kind"] == "mixed")
+
+
 def test_scores_use_exact_counts_and_better_context(spark):
     rows = documents(150)
     docs = spark.createDataFrame(rows, SCHEMA)
