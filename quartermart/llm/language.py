@@ -8,13 +8,17 @@ length under each language decides: the shortest code wins.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartermart.llm.charmodel import Scorer, count_grams, escape_costs, fetch_counts
+from quartermart.llm.store import stored
 from quartermart.llm.text import pieces
 
 UNKNOWN = "und"
@@ -22,21 +26,31 @@ UNKNOWN = "und"
 FLAT_BITS = 6.0
 
 
-def train_languages(texts: DataFrame, label: str = "lang", text: str = "text", max_languages: int = 64) -> Scorer | None:
+@dataclass
+class Languages:
+    """The gram counts of all labels as a table, and the labels in groups whose models fit into a task."""
+
+    counts: DataFrame
+    groups: list[list[str]]
+
+    def scorer(self, group: list[str]) -> Scorer:
+        counts = fetch_counts(self.counts.where(F.col("label").isin(group)))
+        return Scorer({name: escape_costs(grams, n, lambda n, total, kinds, _: n / (total + kinds)) for name, (grams, n) in counts.items()})
+
+
+def train_languages(texts: DataFrame, label: str = "lang", text: str = "text", group: int = 64) -> Languages | None:
     """Learn one context tree per language from all labelled texts (None without any).
 
-    The ``max_languages`` most frequent labels are learned, which bounds the model's size.
+    Every label is learned; at most ``group`` models are in memory at once.
     """
     labelled = texts.where(F.col(label).isNotNull() & (F.length(text) > 0))
-    top = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_languages)
-    names = [r[0] for r in top.collect()]
+    names = sorted(r[0] for r in labelled.select(label).distinct().collect())
     if not names:
         return None
-    counts = fetch_counts(count_grams(labelled.where(F.col(label).isin(names)), label, text))
-    return Scorer({name: escape_costs(grams, n, lambda n, total, kinds, _: n / (total + kinds)) for name, (grams, n) in counts.items()})
+    return Languages(stored(count_grams(labelled, label, text), "language-grams"), [names[i : i + group] for i in range(0, len(names), group)])
 
 
-def identify_language(texts: DataFrame, model: Scorer | None, text: str = "text") -> DataFrame:
+def identify_language(texts: DataFrame, model: Languages | None, text: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``lang_score`` and ``lang_bits`` to every row.
 
     ``lang_score`` is the posterior share of the chosen language, ``lang_bits`` its mean code length
@@ -48,38 +62,46 @@ def identify_language(texts: DataFrame, model: Scorer | None, text: str = "text"
     texts = texts.drop(*names)
     if model is None:
         return texts.withColumns({"lang_pred": F.lit(UNKNOWN), "lang_score": F.lit(0.0), "lang_bits": F.lit(None).cast("double")})
-    shared = texts.sparkSession.sparkContext.broadcast(model)
     own = texts.columns
-    flag = "has_letter"
-    while flag in own:
-        flag += "_"
-    ready = texts.withColumn(flag, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-
-    def predict(batches):
-        scorer = shared.value
-        labels = pa.array(scorer.labels, pa.string())
-        for batch, data, rows in pieces(batches, text):
-            bits = scorer.bits(data, rows)
-            best = bits.argmin(1)
-            least = bits[np.arange(len(best)), best]
-            share = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(1)
-            known = np.asarray(batch.column(len(own)).to_numpy(zero_copy_only=False), bool)
-            pred = pa.array(np.where(known, best, -1), mask=~known).cast(pa.int64())
-            yield pa.record_batch(
-                [
-                    *batch.columns[: len(own)],
-                    labels.take(pred).fill_null(UNKNOWN),
-                    pa.array(np.where(known, share, 0.0)),
-                    pa.array(least / np.maximum(np.diff(rows), 1), mask=~known),
-                ],
-                [*own, *names],
-            )
-
     schema = T.StructType([*texts.schema, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()), T.StructField("lang_bits", T.DoubleType())])
-    return ready.mapInArrow(predict, schema)
-
 
-def keep_known_language(texts: DataFrame, model: Scorer | None, text: str = "text") -> DataFrame:
+    def compared(found: DataFrame, scorer: Scorer, first: bool) -> DataFrame:
+        """The best label so far, the sum of all labels' likelihoods over its own, and its total bits."""
+        shared = texts.sparkSession.sparkContext.broadcast(scorer)
+
+        def predict(batches):
+            scorer = shared.value
+            labels = pa.array(scorer.labels, pa.string())
+            for batch, data, rows in pieces(batches, text):
+                bits = scorer.bits(data, rows)
+                best = bits.argmin(1)
+                least = bits[np.arange(len(best)), best]
+                total = np.exp2(least[:, None] - bits).sum(1)
+                pred = labels.take(pa.array(best))
+                if not first:
+                    before, sum_before, least_before = batch.columns[len(own) :]
+                    sum_before, least_before = sum_before.to_numpy(), least_before.to_numpy()
+                    low = np.minimum(least, least_before)
+                    pred = pa.compute.if_else(pa.array(least < least_before), pred, before)
+                    total = total * np.exp2(low - least) + sum_before * np.exp2(low - least_before)
+                    least = low
+                yield pa.record_batch([*batch.columns[: len(own)], pred, pa.array(total), pa.array(least)], [*own, *names])
+
+        return found.mapInArrow(predict, schema)
+
+    found = texts
+    for i, group in enumerate(model.groups):
+        found = compared(stored(found, "languages-so-far") if i else found, model.scorer(group), i == 0)
+    known = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    return found.select(
+        *own,
+        F.when(known, F.col("lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.when(known, 1 / F.col("lang_score")).otherwise(0.0).alias("lang_score"),
+        F.when(known, F.col("lang_bits") / F.octet_length(text)).alias("lang_bits"),
+    )
+
+
+def keep_known_language(texts: DataFrame, model: Languages | None, text: str = "text") -> DataFrame:
     """Drop texts that have no letter or that no learned language describes better than a flat code.
 
     When no text carries a label, nothing can be judged but the letters, so texts with letters stay.

@@ -48,6 +48,20 @@ def test_held_out_texts_get_their_language(spark):
     assert identify_language(docs, None).select("lang_pred").distinct().first()[0] == "und"
 
 
+def test_every_label_is_learned(spark):
+    r = random.Random(7)
+    pairs = ["".join(r.sample("abcdefghijklmnopqrstuvwxyz", 4)) for _ in range(70)]
+    text = lambda k: " ".join("".join(r.choice((pairs[k][:2], pairs[k][2:])) for _ in range(3)) for _ in range(30))
+    rows = [(i, text(i % 70), f"l{i % 70:02}") for i in range(210)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    known = docs.where("doc_id < 140")
+    found = identify_language(docs.where("doc_id >= 140"), train_languages(known)).collect()
+    assert len(found) == 70 and all(r["lang_pred"] == r["lang"] and 0.5 < r["lang_score"] <= 1 for r in found)
+    few = docs.where("lang < 'l06'")
+    one, several = ({r["doc_id"]: r for r in identify_language(few, train_languages(few, group=n)).collect()} for n in (64, 2))
+    assert all(one[i]["lang_pred"] == several[i]["lang_pred"] and math.isclose(one[i]["lang_score"], several[i]["lang_score"]) for i in one)
+
+
 def test_urls_follow_rules_first_and_the_models_elsewhere(spark):
     rows = [f"http://news{i}.com/a/{i}" for i in range(80)] + [f"http://pills{i}.net/buy/{i}" for i in range(80)]
     rows += ["HTTP://WWW.News1.ORG/a/7?x", "https://pills3.org/buy/9#t", None, "no address", "http://"]
