@@ -37,7 +37,7 @@ SECRET_NAMES = "password|passwd|secret|token|api_key|apikey|access_key|Password|
 PROPOSED = {
     "email": rf"(?<![{LOCAL}])[{LOCAL}]{{2,64}}+ ?[\[(]at[\])] ?[{LABEL}]{{2,64}}+(?: ?[\[(]dot[\])] ?[{LABEL}]{{2,64}}+){{1,4}}",
     "phone": r"(?=[(0-9])(?<![0-9+.()-]|[0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|[ .-][0-9])",
-    "secret": rf"[=:](?<=(?:{SECRET_NAMES})[ \t]{{0,3}}[=:])[ \t]{{0,3}}[\"']?[^\s\"']{{6,512}}+",
+    "secret": rf"[=:](?<=(?:{SECRET_NAMES})[ \t]{{0,3}}[=:])[ \t]{{0,3}}[\"']?[^\s\"']{{6,}}+",
 }
 #: Texts without any of these have no match.
 NEEDS = {FIXED["email"]: ["@"], PROPOSED["email"]: ["(at)", "[at]"]}

@@ -13,6 +13,7 @@ from quartermart.llm import scoring
 from quartermart.llm.charmodel import Scorer, escape_costs
 from quartermart.llm.language import identify_language, train_languages
 from quartermart.llm.perplexity import kneser_ney_costs, judge_quality
+from quartermart.llm.pii import PROPOSED, spans
 from quartermart.llm.scoring import score_texts
 from quartermart.llm.trie import EliasFano
 from quartermart.llm.urls import filter_urls
@@ -155,6 +156,12 @@ def test_scores_use_every_pair_and_triple(spark, monkeypatch):
         assert math.isclose(got[i], want, rel_tol=1e-9)
 
 
+def test_secrets_are_marked_to_their_end(spark):
+    value = "a1B2" * 500  # made up for the test
+    found = spark.createDataFrame([(f"token={value} end",)], "text string").select(spans(F.col("text"), PROPOSED["secret"]).alias("s")).first()["s"]
+    assert [(s["start"], s["end"]) for s in found] == [(5, 6 + len(value))]
+
+
 def test_elias_fano_finds_exactly_its_values():
     r = np.random.default_rng(6)
     for top in (10, 5000, 1 << 40, 1 << 63):
