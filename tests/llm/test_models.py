@@ -128,6 +128,7 @@ def test_scores_use_exact_counts_and_better_context(spark):
 def test_scores_use_every_pair_and_triple(spark, monkeypatch):
     monkeypatch.setattr(scoring, "BLOCK", 3000, raising=False)  # several blocks and shards
     monkeypatch.setattr(scoring, "SHARD", 2000, raising=False)
+    monkeypatch.setattr(scoring, "HEAD", 500)  # most words are coded by their hash
     r = random.Random(8)
     vocabulary = [f"w{k}" for k in range(9000)]
     r.shuffle(vocabulary)
