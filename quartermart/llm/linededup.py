@@ -23,7 +23,6 @@ from quartermart.llm.text import FOLDED, U64, find_words, free_name, hash_ranges
 #: Lines in a shard's index, and line hashes that read it at once, on average.
 SHARD = 1 << 16
 BLOCK = 1 << 18
-SECOND = mix(FOLDED) | U64(1)
 
 
 class PerfectHash:
@@ -91,7 +90,7 @@ def line_keys(data: np.ndarray, rows: np.ndarray, min_length: int):
     long = np.zeros(len(starts), bool)
     long[own] = points[b] - points[a] >= min_length
     h1, h2 = np.zeros(len(starts), U64), np.zeros(len(starts), U64)
-    h1[own], h2[own] = hash_ranges(data, a, b, FOLDED), hash_ranges(data, a, b, SECOND)
+    h1[own], h2[own] = hash_ranges(data, a, b, FOLDED), hash_ranges(data, a, b, FOLDED, 1)
     return starts, ends, row, h1, h2, long
 
 
@@ -129,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         table = PerfectHash.build(keys)
         order = np.argsort(table.number(keys))
         sizes, bits = table.pack()
-        prints, counts = (h2[order] >> U64(16)).astype("<u4"), np.minimum(pdf["n"].to_numpy()[order], 2**32 - 1).astype("<u4")
+        prints, counts = h2[order].astype("<u8"), np.minimum(pdf["n"].to_numpy()[order], 2**32 - 1).astype("<u4")
         blocks = -(-(probes + int(pdf["n"].sum())) // BLOCK)
         return pd.DataFrame({"shard": pdf["shard"].iloc[:1], "blocks": blocks, "sizes": [sizes], "bits": [bits], "prints": [prints.tobytes()], "counts": [counts.tobytes()], "keepers": [list(pdf["keeper"].iloc[order])]})
 
@@ -142,8 +141,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         entry = found.iloc[0]
         h1, h2 = asked["h1"].to_numpy().view(U64), asked["h2"].to_numpy().view(U64)
         at = PerfectHash.unpack(entry["sizes"], entry["bits"]).number(h1 ^ mix(h2))
-        prints, counts = np.frombuffer(entry["prints"], "<u4"), np.frombuffer(entry["counts"], "<u4")
-        same = (at >= 0) & (prints[at] == (h2 >> U64(16)).astype(np.uint32)) & (counts[at] > 1)
+        prints, counts = np.frombuffer(entry["prints"], "<u8"), np.frombuffer(entry["counts"], "<u4")
+        same = (at >= 0) & (prints[at] == h2) & (counts[at] > 1)
         keepers = np.asarray(entry["keepers"], dtype=object if asked["id"].dtype == object else asked["id"].dtype)
         lost = same & (keepers[at] != asked["id"].to_numpy())
         return asked.loc[lost, ["id", "h1"]]

@@ -1,13 +1,14 @@
 """Vectorised text handling inside Arrow tasks: words, windows and their 64-bit hashes.
 
-A batch of documents is handled as one byte buffer. A polynomial hash over the bytes, taken from
-running sums, gives the hash of every word (or line) at once, and a second one over word hashes
-gives the hash of every window of consecutive words. Equal hashes are taken as equal texts: with
-64 mixed bits a wrong match among a million distinct entries has odds of about one in 37 million.
+A batch of documents is handled as one byte buffer. All its words (or lines) are hashed together,
+eight bytes a step, and a polynomial over word hashes, taken from running sums, gives the hash of
+every window of consecutive words. Equal hashes are taken as equal texts: with 64 mixed bits a wrong
+match among a million distinct entries has odds of about one in 37 million.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,10 +22,11 @@ PIECE = 1 << 20
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
-#: Random odd value of each byte, as written and with A-Z lower-cased.
-BYTE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * U64(2) + U64(1)
-FOLDED = BYTE.copy()
-FOLDED[65:91] = BYTE[97:123]
+#: Each byte with A-Z lower-cased.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
+#: Longer ranges are hashed one by one.
+LONG = 1 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,26 +75,31 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             i = j
 
 
-def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE) -> np.ndarray:
-    """A 64-bit hash of each byte range; ranges are in order and do not overlap."""
-    out = np.zeros(len(starts), U64)
-    i = 0
-    while i < len(starts):
-        base = int(starts[i])
-        j = int(np.searchsorted(ends, base + PIECE, "right"))
-        if j <= i:  # one range longer than a piece
-            for k, at in enumerate(range(base, int(ends[i]), PIECE)):
-                part = values[data[at : min(at + PIECE, int(ends[i]))]]
-                out[i] += np.sum(part * powers(_BASE, len(part)), dtype=U64) * U64(pow(_BASE, k * PIECE, 1 << 64))
-            i += 1
-            continue
-        size = int(ends[j - 1]) - base
-        sums = np.zeros(size + 1, U64)
-        np.cumsum(values[data[base : base + size]] * powers(_BASE, size), out=sums[1:])
-        a, b = starts[i:j] - base, ends[i:j] - base
-        out[i:j] = (sums[b] - sums[a]) * powers(_INVERSE, size + 1)[a]
-        i = j
-    return mix(out)
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray | None = None, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each byte range, with every byte first replaced by its entry in ``letters``.
+
+    Eight bytes at a time are added to a range's state, which is mixed before the next eight, so a
+    pattern in the text cannot cancel out. Another ``seed`` gives an independent hash.
+    """
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:-8] = data if letters is None else letters[data]
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the eight bytes from each place on
+    length = ends - starts
+    out = mix(length.astype(U64) + U64((seed + 1) * _BASE % 2**64))
+    short = np.flatnonzero(length <= LONG)
+    done = 0
+    while len(short):
+        part = eight[starts[short] + done]
+        rest = length[short] - done
+        last = rest < 8
+        part[last] &= (U64(1) << (U64(8) * rest[last].astype(U64))) - U64(1)
+        out[short] = mix((out[short] ^ part) * U64(_BASE) + U64(1))
+        done += 8
+        short = short[rest > 8]
+    for i in np.flatnonzero(length > LONG):
+        digest = hashlib.blake2b(padded[starts[i] : ends[i]], digest_size=8, salt=seed.to_bytes(8, "little"))
+        out[i] = int.from_bytes(digest.digest(), "little")
+    return out
 
 
 @dataclass

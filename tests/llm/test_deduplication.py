@@ -106,3 +106,13 @@ def test_repeated_rows_count_as_one_document(spark):
     assert [r["text"] for r in drop_repeated_lines(twice).collect()] == [text] * 3
     assert [r["n_removed"] for r in drop_repeated_passages(twice, cells=SECTION).collect()] == [0] * 3
     assert [r["component"] for r in similarity_groups(twice, cells=SECTION).collect()] == [1, 1]
+
+
+def test_patterned_lines_and_words_stay_apart(spark):
+    turn = lambda a, b: "".join(b if bin(k).count("1") % 2 else a for k in range(1024))  # such patterns cancel out in polynomial hashes
+    rows = [(i, text, None, None, "", 0) for i, text in enumerate([turn("a", "b"), turn("b", "a"), turn("ab", "ba"), turn("ba", "ab")])]
+    long = [(i + 10, f"{t} " + " ".join(f"w{k}" for k in range(19)), None, None, "", 0) for i, t, *_ in rows]
+    docs = spark.createDataFrame(rows + long, SCHEMA)
+    assert not drop_repeated_lines(docs).where("n_dropped > 0").count()
+    assert not drop_repeated_passages(docs, cells=SECTION).where("n_removed > 0").count()
+    assert similarity_groups(spark.createDataFrame(rows, SCHEMA), cells=SECTION).where("component = doc_id").count() == 4
