@@ -6,9 +6,12 @@ whole table and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quartermart.llm.bpe import decode_tokens, encode_texts, read_vocabulary
 from quartermart.llm.decontaminate import find_contamination
 from quartermart.llm.jaccard import similarity_groups
 from quartermart.llm.language import identify_language, train_languages
@@ -93,3 +96,16 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log10 probability under a model of the documents outside fold 1 of 5."""
     docs = documents(spark, root).select("doc_id", "text").withColumn("held_out", F.coalesce(fold(5) == 1, F.lit(False)))
     return score_texts(docs, ~F.col("held_out")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with checksums of the token ids and of the text they decode to.
+
+    ``vocabulary`` is the path of a rank file, by default the multilingual one in TOKENIZER_DIR.
+    """
+    ranks = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = encode_texts(documents(spark, root).select("doc_id", "text"), ranks).select("doc_id", "tokens")
+    spelled = F.array_join(F.col("tokens").cast("array<string>"), ",")
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
