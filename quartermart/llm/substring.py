@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from quartermart.llm.perplexity import repeats
 from quartermart.llm.store import stored
-from quartermart.llm.text import U64, find_words, free_name, hash_ranges, kept_texts, listed, mix, pieces, window_hashes, within
+from quartermart.llm.text import U64, find_words, free_name, hash_ranges, join_words, listed, mix, pieces, window_hashes, within
 
 #: Cells in a section of a sketch row, the unit in which sketches are added up.
 SECTION = 1 << 19
@@ -196,17 +196,9 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
             np.add.at(edge, gone, 1)
             np.add.at(edge, gone + size, -1)
             stays = np.flatnonzero(np.cumsum(edge[:-1]) == 0)
-            mark = np.zeros(len(data) + 1, np.int8)
-            mark[words.starts[stays]] = 1
-            mark[words.ends[stays]] -= 1
-            keep = np.cumsum(mark[:-1], dtype=np.int8).astype(bool)
-            blanks = words.ends[stays[:-1]][row[stays[1:]] == row[stays[:-1]]]
-            keep[blanks] = True
-            data = data.copy()
-            data[blanks] = 32
             n = np.diff(words.first)
             columns = list(batch.columns[: len(own)])
-            columns[own.index(text)] = kept_texts(data, keep, rows, columns[own.index(text)])
+            columns[own.index(text)] = join_words(data, words, stays, rows, columns[own.index(text)])
             yield pa.record_batch([*columns, pa.array(n), pa.array(n - np.bincount(row[stays], minlength=len(n)))], [*own, "n_words", "n_removed"])
 
     return joined.mapInArrow(rewrite, T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]))

@@ -156,6 +156,20 @@ def kept_texts(data: np.ndarray, keep: np.ndarray, rows: np.ndarray, null: pa.Ar
     return out if null is None or not null.null_count else pa.compute.if_else(null.is_null(), None, out)
 
 
+def join_words(data: np.ndarray, words: Words, stays: np.ndarray, rows: np.ndarray, null: pa.Array | None = None) -> pa.Array:
+    """The texts made of the words numbered in ``stays`` (ascending), joined by one blank; null rows stay null."""
+    row = words.row[stays]
+    mark = np.zeros(len(data) + 1, np.int8)
+    mark[words.starts[stays]] = 1
+    mark[words.ends[stays]] -= 1
+    keep = np.cumsum(mark[:-1], dtype=np.int8).astype(bool)
+    blanks = words.ends[stays[:-1]][row[1:] == row[:-1]]
+    keep[blanks] = True
+    data = data.copy()
+    data[blanks] = 32
+    return kept_texts(data, keep, rows, null)
+
+
 def listed(hashes: np.ndarray, row: np.ndarray, lists_: pa.Array) -> np.ndarray:
     """Whether each row's hash is among the values of that row's list (null list: none)."""
     lists_ = lists_.fill_null([]) if lists_.null_count else lists_
