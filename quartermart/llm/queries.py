@@ -19,6 +19,7 @@ from quartermart.llm.linededup import drop_repeated_lines
 from quartermart.llm.mixing import Mixture
 from quartermart.llm.perplexity import judge_quality
 from quartermart.llm.pii import KINDS, find_personal_data, spell
+from quartermart.llm.runs import collapse_runs
 from quartermart.llm.scoring import score_texts
 from quartermart.llm.substring import drop_repeated_passages
 from quartermart.llm.urls import filter_urls
@@ -109,3 +110,21 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str | None = Non
     return decode_tokens(encoded, ranks).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(spelled, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the one with most copies, and checksums of all runs and of the collapsed text."""
+    found = collapse_runs(docs.select("doc_id", "text"))
+
+    def more_copies(a: F.Column, b: F.Column) -> F.Column:
+        copies = b["length"] * a["period"] - a["length"] * b["period"]
+        by = F.when(copies != 0, copies).when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"])
+        return F.signum(by).cast("int")
+
+    top = F.get(F.array_sort("runs", more_copies), F.lit(0))
+    spelled = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(spelled, ""), 256).alias("runs_sha256"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
