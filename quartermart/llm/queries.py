@@ -18,6 +18,7 @@ from quartermart.llm.language import identify_language, train_languages
 from quartermart.llm.linededup import drop_repeated_lines
 from quartermart.llm.mixing import Mixture
 from quartermart.llm.perplexity import judge_quality
+from quartermart.llm.phrases import find_collocations, top_phrases
 from quartermart.llm.pii import KINDS, find_personal_data, spell
 from quartermart.llm.runs import collapse_runs
 from quartermart.llm.scoring import score_texts
@@ -128,3 +129,9 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(F.array_join(spelled, ""), 256).alias("runs_sha256"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
     )
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 phrases of two to four words that stand out most from their parts."""
+    found = top_phrases(find_collocations(documents(spark, root)), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
