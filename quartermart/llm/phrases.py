@@ -276,4 +276,5 @@ def find_collocations(
 def top_phrases(phrases: DataFrame, limit: int) -> DataFrame:
     """Each language's ``limit`` highest-scoring phrases, with their ``rank``; ties go to more frequent, then smaller ones."""
     order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return phrases.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= limit)
+    best = phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)  # tasks send no more than that many each
+    return best.withColumn("rank", F.col("rank").cast("long"))
