@@ -93,6 +93,21 @@ def count_grams(texts: DataFrame, label: str, text: str = "text") -> DataFrame:
     return found.mapInArrow(_counter(label, text), "label string, gram int, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
+def label_groups(counts: DataFrame, most: int = 64, cells: int = 1 << 26) -> list[list[str]]:
+    """All labels in groups that one task can score: at most ``most`` labels, and ``cells`` costs of grams for the group.
+
+    A group always has at least one label, whose costs number 64**4 at most.
+    """
+    groups, grams = [], 0
+    for label, own in sorted(tuple(r) for r in counts.groupBy("label").count().collect()):  # one row per label
+        if not groups or len(groups[-1]) == most or (grams + own) * (len(groups[-1]) + 1) > cells:
+            groups.append([])
+            grams = 0
+        groups[-1].append(label)
+        grams += own
+    return groups
+
+
 def fetch_counts(counts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Bring the counts of each label to the driver as sorted gram and count arrays.
 
@@ -169,15 +184,32 @@ class Scorer:
     def __getstate__(self):
         return self.__dict__ | {"index": None}
 
-    def bits(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Total cost in bits of each text under each label."""
+    def place(self, codes: np.ndarray) -> np.ndarray:
+        """Where each gram stands in ``grams``; -1 for those not counted."""
         if self.index is None:
             self.index = np.full(GRAMS, -1, np.int32)
             self.index[self.grams] = np.arange(len(self.grams), dtype=np.int32)
+        return self.index[codes]
+
+    def own_bits(self, data: np.ndarray, rows: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Total cost in bits of each text under its own label, given by number."""
+        out = np.zeros(len(rows) - 1)
+        if len(data):
+            codes, by = gram_codes(data, rows), np.repeat(label, np.diff(rows))
+            at = self.place(codes)
+            cost = self.seen[at, by]
+            new = np.flatnonzero(at < 0)
+            cost[new] = self.escape[codes[new] >> np.uint32(6), by[new]] + self.lower[codes[new] & np.uint32(CONTEXTS - 1), by[new]]
+            full = np.flatnonzero(np.diff(rows))
+            out[full] = np.add.reduceat(cost, rows[:-1][full], dtype=np.float64)
+        return out
+
+    def bits(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Total cost in bits of each text under each label."""
         out = np.zeros((len(rows) - 1, len(self.labels)))
         if len(data):
             codes = gram_codes(data, rows)
-            at = self.index[codes]
+            at = self.place(codes)
             cost = self.seen[at]
             new = np.flatnonzero(at < 0)
             cost[new] = self.escape[codes[new] >> np.uint32(6)] + self.lower[codes[new] & np.uint32(CONTEXTS - 1)]

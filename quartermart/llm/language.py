@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quartermart.llm.charmodel import Scorer, count_grams, escape_costs, fetch_counts
+from quartermart.llm.charmodel import Scorer, count_grams, escape_costs, fetch_counts, label_groups
 from quartermart.llm.store import stored
 from quartermart.llm.text import pieces
 
@@ -41,13 +41,12 @@ class Languages:
 def train_languages(texts: DataFrame, label: str = "lang", text: str = "text", group: int = 64) -> Languages | None:
     """Learn one context tree per language from all labelled texts (None without any).
 
-    Every label is learned; at most ``group`` models are in memory at once.
+    Every label is learned; at most ``group`` models, fewer if they are large, are in memory at once.
     """
     labelled = texts.where(F.col(label).isNotNull() & (F.length(text) > 0))
-    names = sorted(r[0] for r in labelled.select(label).distinct().collect())
-    if not names:
-        return None
-    return Languages(stored(count_grams(labelled, label, text), "language-grams"), [names[i : i + group] for i in range(0, len(names), group)])
+    counts = stored(count_grams(labelled, label, text), "language-grams")
+    groups = label_groups(counts, group)
+    return Languages(counts, groups) if groups else None
 
 
 def identify_language(texts: DataFrame, model: Languages | None, text: str = "text") -> DataFrame:

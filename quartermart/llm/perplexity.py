@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quartermart.llm.charmodel import Costs, Scorer, count_grams, fetch_counts
+from quartermart.llm.charmodel import Costs, Scorer, count_grams, fetch_counts, label_groups
 from quartermart.llm.store import stored
-from quartermart.llm.text import SEPARATOR, U64, find_words, hash_ranges, mix, pieces, window_hashes, within
+from quartermart.llm.text import SEPARATOR, U64, find_words, free_name, hash_ranges, mix, pieces, window_hashes, within
 
 SYMBOLS = "#*$%&|<>"
-#: Model for documents whose language is unknown or too rare to have its own.
+#: Model for documents whose language is unknown.
 POOLED = ""
 
 
@@ -96,49 +96,56 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def judge_quality(
-    texts: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50, max_repeat_percent: int = 50, below: float = 2.0, above: float = 3.0, max_languages: int = 64
+    texts: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50, max_repeat_percent: int = 50, below: float = 2.0, above: float = 3.0, learn_symbols: int = 50
 ) -> DataFrame:
     """Add text measures, ``base_failed``, ``bits_per_byte`` (log perplexity) and ``kept`` to every row.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of
     the words stand in 3-word windows that the text repeats. The other documents of a language set
-    its band: from ``below`` interquartile ranges under the lower quartile of their perplexity, where
-    boilerplate and repeated symbols lie, to ``above`` ranges over the upper one, where mixed languages
-    and noise begin. Null and empty texts have no words and fail; a null or rare language (outside the
-    ``max_languages`` most frequent) uses a model of all texts. Repeated rows are judged alike.
-    ``text`` itself is not returned; columns of these names already present are replaced.
+    its band (``band_low`` to ``band_high``): from ``below`` interquartile ranges under the lower
+    quartile of their perplexity, where boilerplate lies, to ``above`` ranges over the upper one, where
+    mixed languages and noise begin. Models learn only from texts with at most one of SYMBOLS in
+    ``learn_symbols`` characters, so texts full of symbols stay as improbable as they look. Every
+    language has its own model; a null language, or one without such texts, uses a model of all of
+    them. Null and empty texts have no words and fail. Repeated rows are judged alike. ``text`` itself
+    is not returned; columns of these names already present are replaced.
     """
-    made = [*MEASURES, "base_failed", "bits_per_byte", "kept"]
-    texts = texts.drop(*made, "model_language")
-    names = [r[0] for r in texts.where(F.col(lang).isNotNull()).groupBy(lang).count().orderBy(F.desc("count"), lang).limit(max_languages).collect()]
-    known = F.when(F.col(lang).isin(names), F.col(lang)) if names else F.lit(None).cast("string")
-    marked = texts.withColumn("model_language", F.coalesce(known, F.lit(POOLED)))
-    counts = fetch_counts(count_grams(marked, "model_language", text))
-    every = np.concatenate([g for g, _ in counts.values()]) if counts else np.zeros(0, np.int64)
-    own, back = np.unique(every, return_inverse=True)
-    pooled = own, np.bincount(back, np.concatenate([n for _, n in counts.values()]), len(own)) if counts else np.zeros(0)
-    scorer = Scorer({name: kneser_ney_costs(*found) for name, found in ({**counts, POOLED: pooled} if counts else {POOLED: pooled}).items()})
-    shared = texts.sparkSession.sparkContext.broadcast(scorer)
+    made = [*MEASURES, "base_failed", "bits_per_byte", "kept", "band_low", "band_high"]
+    texts = texts.drop(*made)
+    own = free_name(texts.columns, "model_language")
+    symbols = F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+    plain = texts.withColumn(own, F.coalesce(lang, F.lit(POOLED))).where(symbols * learn_symbols <= F.length(text))
+    counts = stored(count_grams(plain, own, text), "perplexity-grams")
+    groups = label_groups(counts.where(F.col("label") != POOLED))
+    names = [name for group in groups for name in group]
+    marked = texts.withColumn(own, F.when(F.col(lang).isin(names), F.col(lang)).otherwise(POOLED) if names else F.lit(POOLED))
     keep = [c for c in marked.columns if c != text]
-
-    def measure(batches):
-        scorer = shared.value
-        column = {name: i for i, name in enumerate(scorer.labels)}
-        for batch, data, rows in pieces(batches, text):
-            measures = text_measures(data, rows)
-            label = [column.get(x, column[POOLED]) for x in batch.column(batch.schema.get_field_index("model_language")).to_pylist()]
-            bits = scorer.bits(data, rows)[np.arange(len(label)), label] / np.maximum(np.diff(rows), 1)
-            columns = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            yield pa.record_batch([*columns, *(pa.array(np.asarray(m, np.int64)) for m in measures), pa.array(bits)], [*keep, *MEASURES, "bits_per_byte"])
-
     schema = T.StructType([*(marked.schema[c] for c in keep), *(T.StructField(c, T.LongType()) for c in MEASURES), T.StructField("bits_per_byte", T.DoubleType())])
+
+    def scored_by(group: list[str], counts: DataFrame) -> DataFrame:
+        """The texts of one group of languages; its models are sent to the tasks."""
+        found = fetch_counts(counts) or {POOLED: (np.zeros(0, np.int64), np.zeros(0))}
+        shared = texts.sparkSession.sparkContext.broadcast(Scorer({name: kneser_ney_costs(*grams) for name, grams in found.items()}))
+
+        def measure(batches):
+            scorer = shared.value
+            column = {name: i for i, name in enumerate(scorer.labels)}
+            for batch, data, rows in pieces(batches, text):
+                label = np.array([column[x] for x in batch.column(batch.schema.get_field_index(own)).to_pylist()])
+                bits = scorer.own_bits(data, rows, label) / np.maximum(np.diff(rows), 1)
+                columns = [batch.column(batch.schema.get_field_index(c)) for c in keep]
+                yield pa.record_batch([*columns, *(pa.array(np.asarray(m, np.int64)) for m in text_measures(data, rows)), pa.array(bits)], [*keep, *MEASURES, "bits_per_byte"])
+
+        return marked.where(F.col(own).isin(group)).mapInArrow(measure, schema)
+
+    scored = scored_by([POOLED], counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(POOLED).alias("label"), "gram", "n"))
+    for group in groups:
+        scored = scored.unionByName(scored_by(group, counts.where(F.col("label").isin(group))))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    scored = stored(marked.mapInArrow(measure, schema).withColumn("base_failed", failed), "perplexity")
+    scored = stored(scored.withColumn("base_failed", failed), "perplexity")
     quartiles = F.percentile_approx("bits_per_byte", [0.25, 0.75], 10000)
-    bands = (
-        scored.where(~F.col("base_failed")).groupBy("model_language").agg(quartiles.alias("q"))
-        .select("model_language", (F.col("q")[0] - below * (F.col("q")[1] - F.col("q")[0])).alias("band_low"), (F.col("q")[1] + above * (F.col("q")[1] - F.col("q")[0])).alias("band_high"))
-    )  # at most max_languages + 1 rows
+    spread = F.col("q")[1] - F.col("q")[0]
+    bands = scored.where(~F.col("base_failed")).groupBy(own).agg(quartiles.alias("q")).select(own, (F.col("q")[0] - below * spread).alias("band_low"), (F.col("q")[1] + above * spread).alias("band_high"))
     inside = F.col("bits_per_byte").between(F.col("band_low"), F.col("band_high"))
-    judged = scored.join(F.broadcast(bands), "model_language", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
-    return judged.select(*[c for c in texts.columns if c != text], *made, "band_low", "band_high")
+    judged = scored.join(bands, own, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    return judged.select(*[c for c in texts.columns if c != text], *made)

@@ -101,13 +101,22 @@ def test_quality_bands_reject_symbols_and_mixed_languages(spark):
     rows = [("clean", " ".join(prose(lang, r.randint(60, 300))), lang) for lang in ("en", "fr") for _ in range(300)]
     # deliberately spoiled texts, made up for the test
     rows += [("symbols", " ".join(w + "$" * 12 for w in prose("en", 150)), "en") for _ in range(12)]
+    rows += [("symbols", " | ".join("".join(r.choices(parts[lang], k=5)) for _ in range(150)), lang) for lang in ("en", "fr") for _ in range(12)]
     rows += [("mixed", " ".join(prose("en", 80) + prose("fr", 160)), "en") for _ in range(5)]
     judged = judge_quality(spark.createDataFrame(rows, "kind string, text string, lang string")).collect()
     kept = {kind: [r["kept"] for r in judged if r["kind"] == kind] for kind in ("clean", "symbols", "mixed")}
     assert not any(r["base_failed"] for r in judged)
     assert sum(kept["clean"]) >= 0.98 * len(kept["clean"]) and not any(kept["symbols"] + kept["mixed"])
-    assert all(r["bits_per_byte"] < r["band_low"] for r in judged if r["kind"] == "symbols")
-    assert all(r["bits_per_byte"] > r["band_high"] for r in judged if r["kind"] == "mixed")
+    assert all(r["bits_per_byte"] > r["band_high"] for r in judged if r["kind"] in ("symbols", "mixed"))
+
+
+def test_every_language_has_its_own_perplexity_model(spark):
+    r = random.Random(8)
+    parts = [r.sample("abcdefghijklmnopqrstuvwxyz", 5) for _ in range(70)]
+    prose = lambda k: " ".join("".join(r.choices(parts[k], range(5, 0, -1), k=r.randint(2, 6))) for _ in range(200))
+    rows = [(f"l{k % 70:02}", prose(k % 70), "clean", 1.0) for k in range(70 * 12)] + [(f"l{k:02}", prose((k + 1) % 70), "other", 1.0) for k in range(70)]
+    judged = judge_quality(spark.createDataFrame(rows, "lang string, text string, kind string, band_low double")).collect()
+    assert sum(r["kept"] for r in judged if r["kind"] == "clean") > 0.97 * 840 and sum(r["kept"] for r in judged if r["kind"] == "other") < 0.1 * 70
 
 
 def test_scores_use_exact_counts_and_better_context(spark):
