@@ -147,5 +147,6 @@ def judge_quality(
     spread = F.col("q")[1] - F.col("q")[0]
     bands = scored.where(~F.col("base_failed")).groupBy(own).agg(quartiles.alias("q")).select(own, (F.col("q")[0] - below * spread).alias("band_low"), (F.col("q")[1] + above * spread).alias("band_high"))
     inside = F.col("bits_per_byte").between(F.col("band_low"), F.col("band_high"))
-    judged = scored.join(bands, own, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    # one row for each of the languages in ``names``, and one for the others
+    judged = scored.join(F.broadcast(bands), own, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
     return judged.select(*[c for c in texts.columns if c != text], *made)

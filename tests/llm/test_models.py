@@ -112,11 +112,11 @@ def test_quality_bands_reject_symbols_and_mixed_languages(spark):
 
 def test_every_language_has_its_own_perplexity_model(spark):
     r = random.Random(8)
-    parts = [r.sample("abcdefghijklmnopqrstuvwxyz", 5) for _ in range(70)]
-    prose = lambda k: " ".join("".join(r.choices(parts[k], range(5, 0, -1), k=r.randint(2, 6))) for _ in range(200))
+    parts = [["".join(r.sample("abcdefghijklmnopqrstuvwxyz", 2)) for _ in range(6)] for _ in range(70)]
+    prose = lambda k: " ".join("".join(r.choices(parts[k], range(6, 0, -1), k=r.randint(2, 5))) for _ in range(200))
     rows = [(f"l{k % 70:02}", prose(k % 70), "clean", 1.0) for k in range(70 * 12)] + [(f"l{k:02}", prose((k + 1) % 70), "other", 1.0) for k in range(70)]
     judged = judge_quality(spark.createDataFrame(rows, "lang string, text string, kind string, band_low double")).collect()
-    assert sum(r["kept"] for r in judged if r["kind"] == "clean") > 0.97 * 840 and sum(r["kept"] for r in judged if r["kind"] == "other") < 0.1 * 70
+    assert sum(r["kept"] for r in judged if r["kind"] == "clean") > 0.97 * 840 and not any(r["kept"] for r in judged if r["kind"] == "other")
 
 
 def test_scores_use_exact_counts_and_better_context(spark):
