@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
-from statistics import median
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -115,11 +114,13 @@ def test_every_language_has_its_own_perplexity_model(spark):
     r = random.Random(8)
     parts = [["".join(r.sample("abcdefghijklmnopqrstuvwxyz", 2)) for _ in range(6)] for _ in range(70)]
     prose = lambda k: " ".join("".join(r.choices(parts[k], range(6, 0, -1), k=r.randint(2, 5))) for _ in range(200))
-    rows = [(f"l{k % 70:02}", prose(k % 70), "clean", 1.0) for k in range(70 * 12)] + [(f"l{k:02}", prose((k + 1) % 70), "other", 1.0) for k in range(70)]
-    judged = judge_quality(spark.createDataFrame(rows, "lang string, text string, kind string, band_low double")).collect()
-    usual = {f"l{k:02}": median(r["bits_per_byte"] for r in judged if r["kind"] == "clean" and r["lang"] == f"l{k:02}") for k in range(70)}
-    assert sum(r["kept"] for r in judged if r["kind"] == "clean") > 0.97 * 840
-    assert all(r["bits_per_byte"] > usual[r["lang"]] for r in judged if r["kind"] == "other")
+    texts = [(k % 70, prose(k % 70)) for k in range(70 * 12)]
+    rows = [(f"l{k:02}", text, "own", 1.0) for k, text in texts] + [(f"l{(k + 1) % 70:02}", text, "foreign", 1.0) for k, text in texts[:70]]
+    judged = judge_quality(spark.createDataFrame(rows, "lang string, text string, kind string, band_low double").withColumn("text_id", F.crc32(F.col("text").cast("binary")))).collect()
+    own = {r["text_id"]: r for r in judged if r["kind"] == "own"}
+    assert sum(r["kept"] for r in own.values()) > 0.97 * 840
+    assert all(r["bits_per_byte"] > own[r["text_id"]]["bits_per_byte"] for r in judged if r["kind"] == "foreign")
+
 
 
 def test_scores_use_exact_counts_and_better_context(spark):
