@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermart.plans import demand, gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
+from quartermart.plans.published import PublishedMart, second_snapshot
 from quartermart.session import job_folder
 from quartermart.sources import landing
 
@@ -328,3 +329,20 @@ def cluster_gold_tables(spark: SparkSession, root: str, out_root: str | None = N
     out = out_root or job_folder(spark, "mart")
     written = write_mart(mart(spark, root), out)
     return cluster_tables(spark, out, written)
+
+
+def publish_audited_mart(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Build all ten tables beside the published ones, audit them, and switch to them together if they are sound."""
+    published = PublishedMart(spark, out_root or job_folder(spark, "published"))
+    return published.publish(published.prepare(RawSnapshots.from_folder(spark, root)))
+
+
+def withdraw_snapshot(spark: SparkSession, root: str, snapshot: tuple[str, str] | None = None) -> DataFrame:
+    """Publish the mart, then take one (city, label) snapshot out of it again and report the rows that changed.
+
+    By default that is the second snapshot of the first city.
+    """
+    raw = RawSnapshots.from_folder(spark, root)
+    published = PublishedMart(spark, job_folder(spark, "published"))
+    published.publish(published.prepare(raw))
+    return published.withdraw(raw, *(snapshot or second_snapshot(raw.listings)))
