@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermart.plans import demand, gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
+from quartermart.plans.prices import estimate_prices
 from quartermart.plans.published import PublishedMart, second_snapshot
 from quartermart.session import job_folder
 from quartermart.sources import landing
@@ -218,6 +219,11 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return questions.price_outliers(m.fact_listing_snapshot, m.dim_neighbourhood)
 
 
+def estimate_missing_prices(spark: SparkSession, root: str) -> DataFrame:
+    """A price for every listing snapshot, learned from all prices but its own."""
+    return estimate_prices(mart(spark, root).silver_listings)
+
+
 def approx_distinct_hosts(spark: SparkSession, root: str) -> DataFrame:
     return questions.approx_distinct_hosts(mart(spark, root).fact_listing_snapshot)
 
