@@ -17,6 +17,7 @@ from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
 from quartermart.plans.prices import estimate_prices
 from quartermart.plans.published import PublishedMart, second_snapshot
+from quartermart.plans.repair import neighbourhood_repairs, repaired_fact
 from quartermart.session import job_folder
 from quartermart.sources import landing
 
@@ -53,6 +54,14 @@ def build_fact_listing_snapshot(spark: SparkSession, root: str, out_root: str |
     return build(spark, root, "fact_listing_snapshot", out_root)
 
 
+def repair_neighbourhood_keys(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Write the listing snapshot fact with recovered neighbourhood keys, and report every name that had none."""
+    m, out = mart(spark, root), out_root or job_folder(spark, "mart")
+    repairs = write_layer(neighbourhood_repairs(m.silver_listings, m.dim_neighbourhood), out, "neighbourhood_repairs")
+    write_layer(repaired_fact(m.silver_listings, m.dim_neighbourhood, repairs), out, "fact_listing_snapshot")
+    return repairs
+
+
 def build_fact_calendar_availability(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     return build(spark, root, "fact_calendar_availability", out_root)
 
