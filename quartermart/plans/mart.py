@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from quartermart.operators import profile
 from quartermart.operators.layout import clustered, same_rows
-from quartermart.plans import gold, history, questions, silver
+from quartermart.plans import demand, gold, history, questions, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.sources.tables import read_table, typed_view, write_partitioned, write_table
 
@@ -228,7 +228,8 @@ def declared_schemas() -> dict[str, T.StructType]:
 def register_views(tables: dict[str, DataFrame], manifest: DataFrame | None = None) -> dict[str, DataFrame]:
     """Register the six typed base views and the question views stacked on them.
 
-    With ``manifest``, the view that needs the scrape dates is registered as well.
+    With ``manifest``, the views that need the expected snapshots are registered as well, and with
+    silver tables among ``tables`` those about listings that come, go or match nothing.
     """
     spark = next(iter(tables.values())).sparkSession
     schemas = declared_schemas()
@@ -256,8 +257,19 @@ def register_views(tables: dict[str, DataFrame], manifest: DataFrame | None = No
         "vw_lost_superhost": history.lost_superhost(host),
         "vw_gained_superhost": history.gained_superhost(host),
     }
+    snapshots = cal.select("city", "quarter_label").distinct()
+    stacked |= {
+        "vw_booked_spells": demand.booked_spells(cal),
+        "vw_bookings_between_snapshots": demand.bookings_between_snapshots(cal, snapshots),
+        "vw_booked_value_by_neighbourhood": demand.booked_value_by_neighbourhood(cal, fact, nb),
+        "vw_listing_churn_by_quarter": questions.listing_churn_by_quarter(fact),
+    }
+    if "silver_listings" in tables:
+        stacked["vw_unmatched_neighbourhoods"] = questions.unmatched_neighbourhoods(tables["silver_listings"], nb)
+        stacked["vw_orphan_calendar_listings"] = questions.orphan_calendar_listings(tables["silver_calendar"], tables["silver_listings"])
     if manifest is not None:
         stacked["vw_forward_occupancy"] = questions.forward_occupancy(cal, manifest)
+        stacked["vw_listing_lifespans"] = questions.listing_lifespans(fact, manifest)
     for name, df in stacked.items():
         df.createOrReplaceTempView(name)
     return {**views, **stacked}

@@ -23,7 +23,7 @@ class UnsafeWriteError(ValueError):
     """The destination of a write is read by the plan being written."""
 
 
-def _norm(path: str) -> str:
+def normal_path(path: str) -> str:
     """A comparable form of a path or URI: local paths and ``file:`` URIs become plain paths."""
     u = urlparse(path)
     if u.scheme in ("", "file"):
@@ -38,9 +38,9 @@ def input_paths(df: DataFrame) -> list[str]:
 
 def guard_destination(df: DataFrame, path: str) -> None:
     """Raise UnsafeWriteError when ``df`` reads files under ``path``."""
-    dest = _norm(path).rstrip("/") + "/"
+    dest = normal_path(path).rstrip("/") + "/"
     for f in input_paths(df):
-        if (_norm(f).rstrip("/") + "/").startswith(dest):
+        if (normal_path(f).rstrip("/") + "/").startswith(dest):
             raise UnsafeWriteError(f"refusing to overwrite {path}: the plan reads it")
 
 

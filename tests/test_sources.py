@@ -9,9 +9,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from quartermart.plans import inputs
+from quartermart.plans.incremental import apply_delivery
 from quartermart.sources import landing
-from quartermart.sources.snapshots import check_columns, read_snapshot_dataset
+from quartermart.sources.snapshots import check_columns, header_groups, read_headers, read_snapshot_dataset
 from quartermart.sources.tables import GenerationalTable, UnsafeWriteError, write_table
+from tests.support import data_dir
 
 
 def manifest(spark, pairs):
@@ -84,6 +87,8 @@ def test_gate_appends_audit_rows_then_fails(spark, tmp_path):
     rows = spark.read.parquet(audit)
     assert rows.count() == 6 and rows.where(F.col("status") == "MISSING").count() == 4
     assert rows.where(F.col("file_path").isNull() | F.col("validated_at").isNull()).count() == 0
+    again = landing.file_gate(rec, audit, datetime(2025, 7, 2), fail=False)  # a retry at the same time
+    assert again.count() == 3 and again.columns == ["file_path", "size_bytes", "validated_at", "status"]
 
 
 def test_writer_refuses_to_overwrite_its_input(spark, tmp_path):
@@ -106,3 +111,27 @@ def test_generational_table_keeps_previous_generation_when_stopped(spark, tmp_pa
     assert t.read().count() == 3 and t.applied_labels() == ["q1"]
     t.commit(spark.range(5), label="q2")
     assert t.read().count() == 5 and t.applied_labels() == ["q1", "q2"]
+
+
+def test_headers_of_many_files_take_one_job(spark, tmp_path):
+    want = {}
+    for k in range(12):
+        folder = tmp_path / f"city=são {k % 3}%20"
+        folder.mkdir(exist_ok=True)
+        path, names = folder / f"f{k}.csv.gz", ("id", f"a,{k % 4}", "b")
+        path.write_bytes(gzip.compress(("id,\"a,%d\",b\n" % (k % 4) + "1,2,3\n" * 5000).encode()))
+        want[f"file:{path}"] = names
+    (tmp_path / "none.csv.gz").write_bytes(gzip.compress(b""))
+    want[f"{tmp_path}/none.csv.gz"] = ()
+    tracker, before = spark.sparkContext.statusTracker(), len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    assert read_headers(spark, list(want)) == want
+    assert len(tracker.getJobIdsForGroup()) - before == 1
+    assert sorted(map(len, header_groups(spark, list(want)).values())) == [1, 3, 3, 3, 3]
+
+
+def test_corrected_delivery_replaces_the_first_one(spark, tmp_path):
+    raw = inputs.raw(spark, data_dir("sf0.001"), inputs.LISTINGS)
+    one = raw.where("_source_city = 'alderport' and _source_quarter = '2024-Q3' and host_is_superhost in ('t', 'f')")
+    apply_delivery(spark, one.withColumn("host_is_superhost", F.lit("f")), str(tmp_path))
+    corrected = apply_delivery(spark, one.withColumn("host_is_superhost", F.lit("t")), str(tmp_path))
+    assert one.count() and {r[0] for r in corrected.select("host_is_superhost").distinct().collect()} == {True}
