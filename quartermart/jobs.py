@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quartermart.plans import demand, gold, history, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
+from quartermart.plans.host_spans import host_summaries, hosts_over_spans
+from quartermart.plans.joinable import snapshot_coverage, store_bucketed
 from quartermart.plans.prices import estimate_prices
-from quartermart.plans.published import PublishedMart, second_snapshot
+from quartermart.plans.published import SNAPSHOT, PublishedMart, second_snapshot
 from quartermart.plans.repair import neighbourhood_repairs, repaired_fact
 from quartermart.session import job_folder
 from quartermart.sources import landing
+from quartermart.sources.published import Change, PublishedTables
 
 
 def mart(spark: SparkSession, root: str) -> Mart:
@@ -361,3 +364,23 @@ def withdraw_snapshot(spark: SparkSession, root: str, snapshot: tuple[str, str]
     published = PublishedMart(spark, job_folder(spark, "published"))
     published.publish(published.prepare(raw))
     return published.withdraw(raw, *(snapshot or second_snapshot(raw.listings)))
+
+
+def distinct_hosts_over_spans(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store one summary of hosts for each snapshot, then answer every span of snapshots from the summaries."""
+    store, name = PublishedTables(spark, out_root or job_folder(spark, "host-summaries")), "host_summaries"
+    summaries = host_summaries(mart(spark, root).silver_listings)
+    store.publish(Change(store.stage({name: summaries}, {name: SNAPSHOT}), {}))
+    return hosts_over_spans(store.read(name, summaries.schema))
+
+
+def store_joinable_facts(spark: SparkSession, root: str, out_root: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Store both facts in matching buckets, and compare per snapshot which of their rows meet.
+
+    ``buckets`` defaults to the session's number of shuffle partitions; for lasting copies choose it so
+    that a bucket of the calendar fits into a task.
+    """
+    m, out = mart(spark, root), out_root or job_folder(spark, "joinable")
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listings, calendar = (store_bucketed(getattr(m, t), f"{out}/{t}", n) for t in ("fact_listing_snapshot", "fact_calendar_availability"))
+    return snapshot_coverage(listings, calendar)
