@@ -3,48 +3,57 @@
 Every run of 13 words of a benchmark item (a shorter item whole) is a window to look for. A document
 can only contain a window if it contains the window's rarest word, so that word alone is the prefix
 to join on. Words are ranked by their count in the documents. Documents test their words against a
-fixed-size bit table of prefix words; the few that pass carry their neighbouring words along, join
+bit table of prefix words; the few that pass carry their neighbouring words along, join
 the windows, and count only where the whole window stands at the right place.
 """
 
 from __future__ import annotations
 
-import functools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quartermart.llm.store import stored
+from quartermart.llm.text import free_name
 
 #: ASCII letters and digits and all non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: 64-bit entries of the bit table, whatever the number of words it stands for.
-ENTRIES = 1 << 12
+#: Bits of the bit table for each word in it, at least; about one other word in as many passes.
+BITS = 16
 
 
 def words_of(text: str) -> Column:
     return F.coalesce(F.regexp_extract_all(F.col(text), F.lit(WORD), 0), F.array().cast("array<string>"))
 
 
-def slot_and_bit(word: Column) -> tuple[Column, Column]:
-    """Where a word stands in the bit table; any case of it stands there too."""
-    h = F.xxhash64(F.lower(word))
-    return F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(ENTRIES - 1)).cast("int"), h.bitwiseAND(F.lit(63)).cast("int")
+@dataclass
+class WordFilter:
+    """Bit masks that contain every word of a set, and few others; any case of a word is in, too."""
 
+    entries: int
+    masks: Column
 
-def bit_table(words: DataFrame, column: str) -> Column:
-    """A literal of ENTRIES bit masks that contains every word of ``column`` (and some others)."""
-    slot, bit = slot_and_bit(F.col(column))
-    mask = F.bit_or(F.expr("shiftleft(1L, bit)"))
-    rows = words.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(mask.alias("mask")).collect()  # at most ENTRIES rows
-    found = {r["slot"]: r["mask"] for r in rows}
-    return F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(ENTRIES))), ",").cast("array<bigint>")
+    @staticmethod
+    def place(word: Column, entries: int) -> tuple[Column, Column]:
+        h = F.xxhash64(F.lower(word))
+        return F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(entries - 1)).cast("int"), h.bitwiseAND(F.lit(63)).cast("int")
 
+    @classmethod
+    def of(cls, words: DataFrame, column: str) -> WordFilter:
+        """The filter grows with the benchmark, by about two bytes a distinct word, and is part of the plan."""
+        words = words.select(column).distinct()
+        entries = 1 << max(12, (words.count() * BITS // 64).bit_length())
+        slot, bit = cls.place(F.col(column), entries)
+        mask = F.bit_or(F.expr("shiftleft(1L, bit)"))
+        rows = words.select(slot.alias("slot"), bit.alias("bit")).groupBy("slot").agg(mask.alias("mask")).collect()
+        found = {r["slot"]: r["mask"] for r in rows}
+        return cls(entries, F.split(F.lit(",".join(str(found.get(i, 0)) for i in range(entries))), ",").cast("array<bigint>"))
 
-def may_be_in(table: Column, word: Column) -> Column:
-    slot, bit = slot_and_bit(word)
-    return F.getbit(F.get(table, slot), bit) == 1
+    def passes(self, word: Column) -> Column:
+        slot, bit = self.place(word, self.entries)
+        return F.getbit(F.get(self.masks, slot), bit) == 1
 
 
 def fold(word: Column) -> Column:
@@ -60,8 +69,8 @@ def item_windows(items: DataFrame, docs: DataFrame, item: str, item_text: str, t
     windows = stored(windows.groupBy("window").agg(F.collect_set("item").alias("items")), "benchmark-windows")
 
     vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    table = bit_table(vocabulary, "word")
-    met = docs.select(F.explode(F.filter(words_of(text), functools.partial(may_be_in, table))).alias("word"))
+    known = WordFilter.of(vocabulary, "word")
+    met = docs.select(F.explode(F.filter(words_of(text), known.passes)).alias("word"))
     counts = met.groupBy("word").count().groupBy(fold(F.col("word")).alias("word")).agg(F.sum("count").alias("n"))
     ranked = vocabulary.join(counts, "word", "left")
     each = windows.select("window", F.posexplode("window").alias("skip", "word")).join(ranked, "word")
@@ -78,10 +87,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     text give one row; an empty benchmark leaves every document clean.
     """
     windows = item_windows(items, docs, item, item_text, text, size)
-    table = bit_table(windows, "token")
+    known = WordFilter.of(windows, "token")
 
     def candidates(words: Column) -> Column:
-        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: (i < F.size(words)) & may_be_in(table, F.get(words, i)))
+        places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: (i < F.size(words)) & known.passes(F.get(words, i)))
         near = lambda i: F.transform(F.slice(words, F.greatest(i - size + 2, F.lit(1)), 2 * size), fold)
         found = F.transform(places, lambda i: F.struct(i.alias("at"), fold(F.get(words, i)).alias("token"), near(i).alias("near")))
         return F.struct(F.size(words).alias("n_words"), found.alias("found"))
@@ -105,5 +114,6 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the contaminated ones; rows with a null key stay."""
-    found = find_contamination(docs, items, key, **options).where("contaminated").select(F.col(key).alias("contaminated_key"))
-    return docs.join(found, F.col(key) == F.col("contaminated_key"), "left_anti")
+    name = free_name(docs.columns, "contaminated_key")
+    found = find_contamination(docs, items, key, **options).where("contaminated").select(F.col(key).alias(name))
+    return docs.join(found, F.col(key) == F.col(name), "left_anti")

@@ -13,6 +13,7 @@ patterns, of which there are at most 5 kinds x 2**6.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial, reduce
 from operator import or_
 
@@ -26,6 +27,8 @@ KINDS = ["email", "ip", "card", "phone", "secret"]
 OPEN, CLOSE = "\ufdd0", "\ufdd1"
 
 LOCAL, LABEL = "A-Za-z0-9._%+-", "A-Za-z0-9-"
+#: Parts of a text whose lengths are added up together.
+TOGETHER = 128
 #: Possessive repeats and look-behinds keep these linear in the text's length.
 FIXED = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[{LABEL}]++(?:\.[{LABEL}]++)++",
@@ -52,23 +55,42 @@ SHAPES = {
 ANNOUNCING = r"(?i)(?:mail|contact|kontakt|correo|call|phone|tel|mobile|fax|card|visa|carte|karte|tarjeta|account|login|user|host|server|address|adresse|password|secret|token|key)"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value made once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches: ``start``, ``end``, ``value``, 24 characters ``before`` and one ``after``."""
+    """Leftmost non-overlapping matches: ``start``, ``end``, ``value``, 24 characters ``before`` and one ``after``.
 
-    def add_up(parts: Column) -> Column:
-        empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string,after:string>>)")
-        first = F.struct(F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(24)).alias("before"), empty.alias("found"))
-        return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), first, step, lambda done: done["found"])
+    Places are sums of the lengths of the parts before, added up within groups of parts and over groups.
+    """
+    total = lambda lengths: F.aggregate(lengths, F.lit(0), add)
+    add = lambda a, b: a + b
+    upto = lambda n: F.sequence(F.lit(0), n - 1)
+
+    def located(parts: Column, lengths: Column, starts: Column) -> Column:
+        def span(i: Column) -> Column:
+            part, group = F.get(parts, i), F.floor(i / TOGETHER).cast("int")
+            value = F.substring_index(part, CLOSE, 1)
+            start = F.get(starts, group) + total(F.slice(lengths, group * TOGETHER + 1, i % TOGETHER))
+            # five parts with matches hold at least 24 characters
+            before = F.array_join(F.slice(parts, F.greatest(i - 4, F.lit(1)), F.least(i, F.lit(5))), "")
+            return F.struct(
+                start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                F.right(F.replace(before, F.lit(CLOSE), F.lit("")), F.lit(24)).alias("before"), F.substring(part, F.length(value) + 2, F.lit(1)).alias("after"),
+            )
+
+        return F.transform(F.slice(upto(F.size(parts)), F.lit(2), F.size(parts)), span)
 
-    def step(done: Column, part: Column) -> Column:
-        value = F.substring_index(part, CLOSE, 1)
-        end = done["at"] + F.length(value)
-        span = F.struct(done["at"].alias("start"), end.alias("end"), value.alias("value"), done["before"].alias("before"), F.substring(part, F.length(value) + 2, F.lit(1)).alias("after"))
-        before = F.right(F.concat(done["before"], F.replace(part, F.lit(CLOSE), F.lit(""))), F.lit(24))
-        return F.struct((done["at"] + F.length(part) - 1).alias("at"), before.alias("before"), F.concat(done["found"], F.array(span)).alias("found"))
+    def add_up(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.length(part) - F.contains(part, F.lit(CLOSE)).cast("int"))
+        groups = lambda lengths: F.transform(upto(F.ceil(F.size(lengths) / TOGETHER).cast("int")), lambda k: total(F.slice(lengths, k * TOGETHER + 1, TOGETHER)))
+        starts = lambda sums: F.transform(upto(F.size(sums)), lambda k: total(F.slice(sums, F.lit(1), k)))
+        return bound(lengths, lambda lengths: bound(bound(groups(lengths), starts), lambda starts: located(parts, lengths, starts)))
 
     marked = F.regexp_replace(text, F.lit(f"({pattern})"), F.lit(f"{OPEN}$1{CLOSE}"))
-    return F.transform(F.array(F.split(marked, OPEN)), add_up)[0]  # the one-element array binds the parts, so that they are made once
+    return bound(F.split(marked, OPEN), add_up)
 
 
 def digits(value: Column) -> Column:

@@ -91,7 +91,7 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find_personal_data(documents(spark, root))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = {f"n_{kind}": (F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long") for i, kind in enumerate(KINDS[:4])}
-    return found.withColumns(counts).select("doc_id", *counts, F.sha2(spell("base"), 256).alias("base_sha256"), spell("spans").alias("spans"))
+    return found.withColumns(counts).select("doc_id", *counts, F.sha2(spell("base"), 256).alias("base_sha256"), spell("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quartermart.llm.store import stored
-from quartermart.llm.text import FOLDED, U64, find_words, hash_ranges, mix, pieces
+from quartermart.llm.text import FOLDED, U64, find_words, free_name, hash_ranges, mix, pieces
 from quartermart.llm.trie import EliasFano, Mapped
 
 #: Stands for the end of a text, which counts as a token.
@@ -170,7 +170,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     shared, low = docs.sparkSession.sparkContext.broadcast(Mapped(head.arrays)), head.low
 
     keep = [c for c in docs.columns if c not in (text, *made)]
-    ready = docs.select(*keep, F.coalesce(training, F.lit(False)).alias("trains"), F.coalesce(text, F.lit("")).alias("text"))
+    trains, body = free_name(keep, "trains"), free_name(keep, "text")
+    ready = docs.select(*keep, F.coalesce(training, F.lit(False)).alias(trains), F.coalesce(text, F.lit("")).alias(body))
 
     def code(batches):
         held, size, made = [], 0, 0
@@ -184,7 +185,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
             lengths = np.concatenate([n for _, _, n in held])
             return pa.record_batch([pa.array([number]), pa.array([size]), pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([packed(lengths)], pa.binary()), pa.array([packed(np.concatenate([c for _, c, _ in held]))], pa.binary())], ["block", "tokens", "rows", "lengths", "codes"])
 
-        for batch, data, rows in pieces(batches):
+        for batch, data, rows in pieces(batches, body):
             hashes, first = tokens(data, rows)
             rank = numbers(shared.value, low, hashes)
             codes = np.where(rank >= 0, rank, (hashes | U64(1 << 63)).view(np.int64))
@@ -212,8 +213,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 number, n, *parts = (c[row].as_py() for c in batch.columns)
                 table, codes, first = opened(*parts, n)
                 grams, cuts, order, of = triples(codes, first, shards)
-                trains = np.repeat(table.column("trains").to_numpy(), np.diff(first))
-                counts = np.bincount(of, trains, len(order))[order]
+                learned = np.repeat(table.column(trains).to_numpy(), np.diff(first))
+                counts = np.bincount(of, learned, len(order))[order]
                 own = np.flatnonzero(np.diff(cuts))
                 sent = [packed(*grams[:, a:b], counts[a:b]) for a, b in zip(cuts[own], cuts[own + 1])]
                 yield pa.record_batch([pa.array(own), pa.array(np.full(len(own), number)), pa.array(np.diff(cuts)[own]), pa.array(sent, pa.binary())], ["shard", "block", "n", "grams"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from quartermart.llm.decontaminate import drop_contaminated, find_contamination
 from quartermart.llm.mixing import Mixture
@@ -35,6 +36,20 @@ def test_classifier_adds_secrets_and_keeps_fixed_spans(spark):
     assert all("secret:" in got[i][1] and got[i][0] in got[i][1] for i in range(30)) and got[99] == ("", "")
 
 
+def test_many_matches_in_one_text_take_time_in_proportion(spark):
+    # addresses made up for the test
+    text = lambda n: " ".join(f"a{i}@mail{i % 7}.example" for i in range(n))
+    docs = spark.createDataFrame([(1, text(40000)), (2, text(3))], "doc_id long, text string")
+    began = time.monotonic()
+    found = {r["doc_id"]: r["base"] for r in find_personal_data(docs).collect()}
+    assert time.monotonic() - began < 60
+    want, at = [], 0
+    for word in text(40000).split(" "):
+        want.append((at, at + len(word)))
+        at += len(word) + 1
+    assert [(s["start"], s["end"]) for s in found[1]] == want and len(found[2]) == 3
+
+
 def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
@@ -59,7 +74,9 @@ def test_benchmark_windows_are_found_exactly(spark):
     docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], set(r["items"]), r["contaminated"]) for r in find_contamination(docs, benchmark).collect()}
     assert got == want
-    assert {r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()} == {i for i, x in want.items() if not x[3]}
+    named = docs.withColumnRenamed("lost_lines", "contaminated_key")  # a name that the operator uses itself
+    assert drop_contaminated(named, benchmark).columns == named.columns
+    assert {r["doc_id"] for r in drop_contaminated(named, benchmark).collect()} == {i for i, x in want.items() if not x[3]}
     assert not find_contamination(docs, benchmark.limit(0)).where("contaminated").count()
 
 
