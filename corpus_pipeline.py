@@ -3,6 +3,10 @@
 Each stage takes the documents its predecessor kept, as a written table, and applies one operator of
 ``quartermart.llm``. All but the last return the columns of ``documents``; the last returns the blocks
 of the mixed corpus.
+
+Every stage returns each kept row once for each time it came in, except that the near-copy stage keeps one
+row of each group. Texts that are null or hold no letter leave with the first stage. No stage changes other
+columns than ``text`` and ``n_chars``, whatever their names, and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
@@ -25,10 +29,11 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def unique_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut lines that an earlier document also holds."""
-    cut = drop_repeated_lines(docs)
+    hidden = {c: f"own column {i}" for i, c in enumerate(docs.columns) if c in ("n_lines", "n_dropped")}
+    cut = drop_repeated_lines(docs.withColumnsRenamed(hidden))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+    return cut.select(*(F.col(hidden.get(c, c)).alias(c) for c in docs.columns))
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
