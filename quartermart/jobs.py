@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quartermart.plans import demand, gold, history, operators, questions, quality, silver
+from quartermart.plans import bookings, demand, gold, history, operators, questions, quality, silver
 from quartermart.plans import inputs as raw_inputs
 from quartermart.plans.mart import BASE_VIEWS, Mart, RawSnapshots, cluster_tables, register_views, view_schemas, write_layer, write_mart
 from quartermart.plans.host_spans import host_summaries, hosts_over_spans
@@ -196,6 +196,10 @@ def superhost_effect(spark: SparkSession, root: str) -> DataFrame:
     return demand.superhost_effect(m.fact_listing_snapshot, history.host_status_as_of(m.fact_listing_snapshot, m.dim_host), m.calendar_day_status)
 
 
+def predict_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return bookings.predict_bookings(mart(spark, root).calendar_day_status)
+
+
 def operator_groups(spark: SparkSession, root: str) -> DataFrame:
     return operators.operator_groups(raw_inputs.raw(spark, root, raw_inputs.LISTINGS))
 

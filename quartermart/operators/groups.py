@@ -9,7 +9,7 @@ from quartermart.session import job_folder
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
-    """``member, leader`` for every value in ``links`` (columns ``a``, ``b``): the leader is its group's smallest value.
+    """``member, leader`` for every value that ``links`` (columns ``a``, ``b``) tie to another: the leader is its group's smallest one.
 
     Links are rewired towards smaller values until each group is a star around its smallest one. In turn, every
     value hands its larger neighbours, then its smaller ones, to the smallest value it knows. Each round is a
