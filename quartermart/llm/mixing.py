@@ -71,7 +71,9 @@ class Mixture:
     ``placed``: one row per document with its ``size`` in words and its ``start`` in the source's
     run of words, beside the source's ``source_size`` and ``target``. ``slots``: one row per block
     taken, with its output ``shard``, its ``slot`` among the source's, the ``block`` and the
-    ``words`` of it that are taken (a source's last slot is cut to meet the target exactly).
+    ``words`` of it that are taken (a source's last slot is cut to meet the target exactly). They grow
+    with the corpus though they are derived from a few sources, so joins with them are hinted to merge:
+    judged by the sources' size, Spark would broadcast them.
 
     A null text has no words; null sources form one source; repeated rows are documents of their own.
     """
@@ -132,7 +134,7 @@ class Mixture:
         parts = self.placed.select(*row, "start", F.explode_outer(spans).alias("block"))
         begin = F.greatest(F.col("start") - F.col("block") * length, F.lit(0))
         end = F.least(F.col("start") + F.col("size") - F.col("block") * length, F.coalesce("words", F.lit(0)))
-        joined = parts.join(self.slots.select("source_key", "block", "words"), ["source_key", "block"], "left")
+        joined = parts.join(self.slots.select("source_key", "block", "words").hint("merge"), ["source_key", "block"], "left")
         return joined.groupBy(*row).agg(F.coalesce(F.sum(F.greatest(end - begin, F.lit(0))), F.lit(0)).alias("taken")).drop("source_key", "bucket", "copy")
 
     def blocks(self) -> DataFrame:
@@ -161,7 +163,7 @@ class Mixture:
         parts = rows.mapInArrow(cut, schema)
         # at most `length` words in a block
         packed = parts.groupBy("source_key", "block").agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text"))).alias("parts"))
-        joined = self.slots.join(packed, ["source_key", "block"]).withColumn("parts", F.expr("filter(parts, p -> p.offset < words)"))
+        joined = self.slots.hint("merge").join(packed, ["source_key", "block"]).withColumn("parts", F.expr("filter(parts, p -> p.offset < words)"))
         text = F.array_join("parts.text", " ")
         whole = F.when(F.col("words") == length, text).otherwise(F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})")), F.lit(1), F.col("words").cast("int")), " "))
         return joined.select("shard", "source", "slot", F.col("words").alias("n_words"), F.col("parts.doc_id").alias("doc_id"), whole.alias("text"))

@@ -94,3 +94,10 @@ def test_sources_meet_their_targets(spark):
     assert all(len(words(b["text"])) == b["n_words"] <= 16 for b in blocks) and len({b["shard"] for b in blocks}) > 1
     assert sum(b["n_words"] for b in blocks) == sum(r["taken"] for r in taken)
     assert not Mixture(spark.createDataFrame([], SCHEMA)).taken().count()
+
+
+def test_taken_blocks_are_never_broadcast(spark):
+    mix = Mixture(spark.createDataFrame(documents(), SCHEMA), block=16)
+    for df in (mix.taken(), mix.blocks()):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"(\w+Join) \[source_key#\d+, block#\d+L\]", plan) == ["SortMergeJoin"]
