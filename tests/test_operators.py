@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from quartermart.operators.dedupe import dedupe
+from quartermart.operators.dedupe import dedupe, first_per_day
 from quartermart.operators.layout import clustered, same_rows
 from quartermart.operators.relational import share_of_group, top_k_with_ties
 from quartermart.plans import quality, questions
@@ -149,3 +149,13 @@ def test_values_lost_in_cleaning_lists_only_unreadable_texts(spark):
         ("listings", "price", "ASK", 1, 1),
         ("listings", "price", "ask", 3, 3),
     ]
+
+
+def test_first_per_day_keeps_the_rows_that_dedupe_keeps(spark):
+    n = F.col("id")
+    some = lambda c, k: F.when(F.pmod(F.hash("id", F.lit(k)), F.lit(7)) > 0, c)
+    rows = spark.range(6000).select(
+        some(F.pmod(F.hash(n, F.lit(1)), F.lit(3)).cast("string"), 2).alias("k"), some(F.date_add(F.lit("2023-12-30").cast("date"), F.pmod(F.hash(n, F.lit(3)), F.lit(430))), 4).alias("d"),
+        some(F.pmod(F.hash(n, F.lit(5)), F.lit(2)) == 0, 6).alias("x"), some(F.pmod(F.hash(n, F.lit(7)), F.lit(4)), 8).alias("y"),
+    )
+    assert same_rows(first_per_day(rows, "d", ["k"], ["k"]), dedupe(rows, ["k", "d"]))

@@ -86,3 +86,9 @@ def test_host_status_join_spreads_a_host_over_keys(spark, sf001):
 def test_dated_occupancy_scans_the_calendar_once(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
     assert len(re.findall(r"Location: [^\n]*calendar_snapshots", text)) == 1
+
+
+@pytest.mark.parametrize("name", ["clean_calendar", "booked_spells", "unbookable_nights", "bookings_between_snapshots", "occupancy_by_room_type"])
+def test_calendar_days_are_shuffled_by_month(spark, sf001, name):
+    plan = plan_text(planned(spark, sf001, name))
+    assert "_month#" in plan and not re.search(r"hashpartitioning\([^)]*\b(date|date_key|day)#", plan)
