@@ -1,7 +1,7 @@
 """Streaming maintenance of mart tables from raw snapshot rows.
 
-Calendar occupancy is kept with stateful streaming deduplication (see
-:func:`calendar_day_events`): per batch, work grows with the batch only.
+Calendar occupancy is kept as bits of the days seen (see :func:`calendar_day_events`): per
+batch, work grows with the batch only, and the stream holds no state in memory.
 
 Silver listings and host history are kept by a log-and-recompute pattern. Each
 micro-batch is first written, whole, into an append-only raw log partitioned by
@@ -84,41 +84,44 @@ def listing_ingest_handler(spark: SparkSession, log_path: str, silver_path: str)
 
 
 def calendar_day_events(rows: DataFrame) -> DataFrame:
-    """Turn streamed raw calendar rows into first-occurrence events per listing-day.
+    """Turn streamed raw calendar rows with a readable availability into days of a listing's month.
 
     Under the silver rule a listing-day counts towards occupancy once any of its rows has
     a parsed availability, and is booked once any row says booked; both only ever switch
-    on. So each day emits a ``day`` event the first time a valid row arrives and a
-    ``booked`` event the first time a booked row arrives, kept unique by Spark's stateful
-    streaming deduplication (state per listing-day, no watermark, so late rows are never
-    dropped). Counting events gives exactly the batch occupancy, whatever the arrival
-    order, and each batch costs work proportional to its own rows.
+    on. So a day is one bit in ``known`` and one in ``booked`` (bit 0: no date), and combining
+    bits gives exactly the batch occupancy, whatever the arrival order and however often
+    a row arrives.
     """
-    flag = silver.parse_flag(silver.text(rows, "available"))
-    kinds = F.filter(
-        F.array(F.when(flag.isNotNull(), F.lit("day")), F.when(flag == F.lit(False), F.lit("booked"))),
-        lambda k: k.isNotNull(),
-    )
     days = rows.select(
         silver.text(rows, "listing_id").alias("listing_id"),
         silver.parse_date(silver.text(rows, "date")).alias("date"),
+        silver.parse_flag(silver.text(rows, "available")).alias("available"),
         F.col("_source_city").alias("city"),
         F.col("_source_quarter").alias("quarter_label"),
-        F.explode(kinds).alias("kind"),
+    ).where(F.col("available").isNotNull())
+    numbered = days.withColumn("_number", F.coalesce(F.dayofmonth("date"), F.lit(0)))
+    bit = F.expr("shiftleft(1L, _number)")
+    return numbered.select(
+        *silver.LISTING_KEYS,
+        F.date_sub("date", F.col("_number") - 1).alias("month"),
+        bit.alias("known"),
+        F.when(F.col("available"), 0).otherwise(bit).alias("booked"),
     )
-    return days.dropDuplicates([*silver.CALENDAR_KEYS, "kind"])
+
+
+def _combined_days(months: DataFrame) -> DataFrame:
+    return months.groupBy(*silver.LISTING_KEYS, "month").agg(F.bit_or("known").alias("known"), F.bit_or("booked").alias("booked"))
 
 
 def occupancy_delta_handler(deltas_path: str) -> Callable[[DataFrame, int], None]:
-    """Write each batch's new events, counted per snapshot and kind, under its batch id.
+    """Write each batch's days, one row per listing and month, under its batch id.
 
-    A replayed batch overwrites its own partition, so counts are never added twice.
+    A replayed batch overwrites its own partition.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("city", "quarter_label", "kind").agg(F.count(F.lit(1)).alias("n"))
         (
-            counts.withColumn("_batch", F.lit(batch_id).cast("long"))
+            _combined_days(batch).withColumn("_batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch")
@@ -129,15 +132,12 @@ def occupancy_delta_handler(deltas_path: str) -> Callable[[DataFrame, int], None
 
 
 def occupancy_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """Occupancy per city and snapshot from the event counts written so far."""
-    d = spark.read.parquet(deltas_path)
-    per = d.groupBy("city", "quarter_label").agg(
-        F.sum(F.when(F.col("kind") == "day", F.col("n")).otherwise(0)).cast("long").alias("total_listing_days"),
-        F.sum(F.when(F.col("kind") == "booked", F.col("n")).otherwise(0)).cast("long").alias("booked_days"),
-    )
-    return per.where(F.col("total_listing_days") > 0).withColumn(
-        "occupancy_rate", F.col("booked_days") / F.col("total_listing_days")
+    """Occupancy per city and snapshot from the days written so far."""
+    per = _combined_days(spark.read.parquet(deltas_path)).groupBy("city", "quarter_label").agg(
+        F.sum(F.bit_count("known")).cast("long").alias("total_listing_days"),
+        F.sum(F.bit_count("booked")).cast("long").alias("booked_days"),
     )
+    return per.withColumn("occupancy_rate", F.col("booked_days") / F.col("total_listing_days"))
 
 
 def host_history_handler(spark: SparkSession, log_path: str, dim_path: str) -> Callable[[DataFrame, int], None]:
